@@ -154,6 +154,21 @@ def local_sgd(net: Network, x: np.ndarray, y: np.ndarray, steps: int, rate: floa
     return cur
 
 
+def _shard_trainer(net: Network, period: int, key: str, inputs: list[str], label: str, steps: int, rate: float,
+                   batch_size: int, clip: float, seed: int):
+    """The per-shard step of one round: local SGD from the current weights on that shard's rows."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(key)
+        x = pdf[inputs].to_numpy(dtype=float)
+        x = (x - np.asarray(net.means)) / np.asarray([s or 1.0 for s in net.stds])
+        y = (pdf[label].to_numpy(dtype=float) - net.target_mean) / (net.target_std or 1.0)
+        shard = int(pdf["_shard"].iloc[0])
+        rng = np.random.default_rng([seed, period, shard])
+        out = local_sgd(net, x, y, steps, rate, batch_size, clip, rng)
+        return pd.DataFrame({"rows": [len(y)], "w": [out.flat().tolist()]})
+    return run
+
+
 def fit_mlp(train: DataFrame, validation: DataFrame | None, inputs: Sequence[str], label: str, key: str,
             hidden: Sequence[int] = (8, 8, 8), rate: float = 0.001, steps: int = 5000, batch_size: int = 30,
             clip: float = 5.0, periods: int = 10, shards: int = 4, seed: int = 0):
@@ -177,18 +192,7 @@ def fit_mlp(train: DataFrame, validation: DataFrame | None, inputs: Sequence[str
     curve = []
     done = 0
     for period in range(1, periods + 1):
-        current = net
-
-        def run(pdf: pd.DataFrame, _net=current, _period=period) -> pd.DataFrame:
-            pdf = pdf.sort_values(key)
-            x = pdf[inputs].to_numpy(dtype=float)
-            x = (x - np.asarray(_net.means)) / np.asarray([s or 1.0 for s in _net.stds])
-            y = (pdf[label].to_numpy(dtype=float) - _net.target_mean) / (_net.target_std or 1.0)
-            shard = int(pdf["_shard"].iloc[0])
-            rng = np.random.default_rng([seed, _period, shard])
-            out = local_sgd(_net, x, y, per_period, rate, batch_size, clip, rng)
-            return pd.DataFrame({"rows": [len(y)], "w": [out.flat().tolist()]})
-
+        run = _shard_trainer(net, period, key, inputs, label, per_period, rate, batch_size, clip, seed)
         parts = data.groupBy("_shard").applyInPandas(run, "rows long, w array<double>").collect()
         total = sum(p["rows"] for p in parts)
         avg = sum(np.asarray(p["w"]) * p["rows"] for p in parts) / max(total, 1)
