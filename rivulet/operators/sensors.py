@@ -29,15 +29,17 @@ def round_measure(text: Column, digits: int = 2) -> Column:
     return F.when(value.isNotNull(), F.coalesce(exact, F.round(value, digits)))
 
 
-def parse_payloads(posts: DataFrame) -> DataFrame:
+def parse_payloads(posts: DataFrame, dedup: bool = True) -> DataFrame:
     """One row per distinct post: rounded measures, a presence flag and ``error``.
 
     ``error`` is 'bad_json' when the payload is not a JSON object. A bare
     ``nan`` is read as a missing value, not as a broken payload. Presence is
     true only for the string 'True' under 'presence', or under 'presencia'
-    when 'presence' is absent.
+    when 'presence' is absent. ``dedup=False`` leaves replayed posts in (a
+    stream drops them in its own state instead of an unbounded dedup).
     """
-    posts = posts.dropDuplicates(["post_id"])
+    if dedup:
+        posts = posts.dropDuplicates(["post_id"])
     text = F.regexp_replace(F.col("payload"), r"(?i)(:\s*)[+-]?nan(?=\s*[,}])", "$1null")
     j = parse_json_object(text, MEASURES + ["presence", "presencia"])
     df = posts.withColumn("_j", j).withColumn("_keys", F.json_object_keys(text))

@@ -92,7 +92,7 @@ k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY device_id, seq OR
                      FROM a WHERE seq IS NOT NULL) WHERE rn = 1
       UNION ALL SELECT *, 1 FROM a WHERE seq IS NULL)
 SELECT post_id, site, device_id, seq, ts, received_at, temperature, pressure, humidity, presence,
-       CAST(sum(CAST(presence AS BIGINT)) OVER (PARTITION BY site ORDER BY ts, device_id, seq, post_id
+       CAST(sum(CAST(presence AS BIGINT)) OVER (PARTITION BY site ORDER BY ts, device_id, seq NULLS FIRST, post_id
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS presences
 FROM k
 """
@@ -132,3 +132,70 @@ w AS (SELECT site, time_bucket(INTERVAL 1 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00
 SELECT site, window_start, window_start + INTERVAL 1 MINUTE AS window_end, count(*) FILTER (WHERE presence) AS presences
 FROM w GROUP BY site, window_start HAVING count(*) FILTER (WHERE presence) > 2
 """
+
+
+# --- Streaming replays ---
+
+def _replay(spark: SparkSession, root: str):
+    """Replay the posts table through the sensor stream and return its output folder."""
+    from rivulet.session import work_path
+    from rivulet.sources.tables import SCHEMAS, stream_table
+    from rivulet.streaming import sensors as SS
+
+    out = work_path(spark, "sensor-stream")
+    posts = read_table(spark, root, "sensor_posts")
+    kept = S.accepted_readings(S.parse_payloads(posts))
+    markers = SS.end_markers(kept.select("site", "received_at"))
+    markers.write.parquet(f"{out}/_markers")
+    marker_stream = spark.readStream.schema(SCHEMAS["sensor_posts"]).parquet(f"{out}/_markers")
+    source = stream_table(spark, root, "sensor_posts").unionByName(marker_stream)
+    q = SS.start_sensor_stream(source, out, f"{out}/_checkpoint", available_now=True)
+    q.awaitTermination()
+    return out
+
+
+def sensor_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stored readings after replaying the post stream (running presences per site)."""
+    from rivulet.streaming.sinks import read_keyed
+    from pyspark.sql import types as T
+
+    out = _replay(spark, root)
+    from rivulet.streaming.sensors import OUT, READING_COLS
+    schema = T.StructType([f for f in OUT.fields if f.name in READING_COLS + ["presences"]])
+    table = read_keyed(spark, f"{out}/readings", schema, ["post_id"])
+    return table.select("post_id", "site", "device_id", "seq", "ts", "temperature", "pressure", "humidity",
+                        "presence", "presences")
+
+
+ALERT_SCHEMA = "site string, kind string, channel string, alert_time timestamp, value double, ref bigint"
+
+
+def pharmacy_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The final alert table (email and chat outputs together) after replaying the post stream."""
+    from pyspark.sql import types as T
+    from rivulet.streaming.sinks import read_batches
+
+    out = _replay(spark, root)
+    schema = T._parse_datatype_string(ALERT_SCHEMA)
+    rows = read_batches(spark, f"{out}/alerts_email", schema).unionByName(
+        read_batches(spark, f"{out}/alerts_chat", schema))
+    # A replayed batch rewrites its own folder, so each alert is stored once; keep one per identity.
+    return rows.dropDuplicates(["site", "kind", "alert_time", "ref"])
+
+
+PHARMACY_ALERT_STREAM_SQL = f"""
+WITH r AS ({READINGS_SQL}),
+t AS (SELECT DISTINCT site, received_at FROM r),
+e AS (SELECT max(received_at) AS as_of FROM r),
+l AS (SELECT site, received_at, coalesce(lead(received_at) OVER (PARTITION BY site ORDER BY received_at), (SELECT as_of FROM e)) AS nxt FROM t),
+w AS (SELECT site, time_bucket(INTERVAL 1 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS ws, presence FROM r)
+SELECT site, 'deadman' AS kind, 'email' AS channel, received_at + INTERVAL 1 HOUR AS alert_time,
+       (epoch_us(nxt) - epoch_us(received_at)) / 60000000.0 AS value, CAST(NULL AS BIGINT) AS ref
+FROM l WHERE nxt - received_at > INTERVAL 1 HOUR
+UNION ALL SELECT site, 'critical_temperature', 'email', ts, temperature, post_id FROM r WHERE temperature > 30
+UNION ALL SELECT site, 'humidity', 'chat', ts, humidity, post_id FROM r WHERE humidity < 20 OR humidity > 60
+UNION ALL SELECT site, 'presence_surge', 'chat', ws + INTERVAL 1 MINUTE, count(*) FILTER (WHERE presence), NULL
+FROM w GROUP BY site, ws HAVING count(*) FILTER (WHERE presence) > 2
+"""
+
+SENSOR_INGEST_STREAM_SQL = STORED_READINGS_SQL
