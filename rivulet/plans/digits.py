@@ -71,3 +71,13 @@ SELECT image_id, split, label,
        list_transform(range(1, 785), lambda p: CASE WHEN s.s[p] = 0 THEN 0.0 ELSE features[p] / s.s[p] END) AS scaled
 FROM v, s
 """
+
+DIGIT_QUARANTINE_SQL = """
+SELECT image_id, split, label, indices, pixels,
+       CASE WHEN NOT list_bool_and(list_transform(indices, lambda i: i BETWEEN 1 AND 784)) THEN 'index_out_of_range'
+            WHEN NOT (list_sort(indices) = indices AND len(list_distinct(indices)) = len(indices)) THEN 'indices_not_ascending'
+            WHEN len(indices) <> len(pixels) THEN 'length_mismatch' END AS reason
+FROM digit_images
+WHERE NOT (list_bool_and(list_transform(indices, lambda i: i BETWEEN 1 AND 784))
+           AND list_sort(indices) = indices AND len(list_distinct(indices)) = len(indices) AND len(indices) = len(pixels))
+"""

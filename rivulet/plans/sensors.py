@@ -46,9 +46,16 @@ def presence_surge_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_table(spark: SparkSession, root: str) -> DataFrame:
+    """The four store alerts computed as one batch job over the stored posts."""
     return S.alert_table(S.accepted_readings(_parsed(spark, root)))
 
 
+def sensor_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Posts whose payload was rejected, with the reason."""
+    return _parsed(spark, root).filter("error IS NOT NULL").select("post_id", "site", "device_id", "received_at",
+                                                                      "error")
+
+
 def sensor_line_protocol(spark: SparkSession, root: str) -> DataFrame:
     return S.sensor_points(readings(spark, root))
 
@@ -199,3 +206,8 @@ FROM w GROUP BY site, ws HAVING count(*) FILTER (WHERE presence) > 2
 """
 
 SENSOR_INGEST_STREAM_SQL = STORED_READINGS_SQL
+ALERT_TABLE_SQL = PHARMACY_ALERT_STREAM_SQL
+
+SENSOR_QUARANTINE_SQL = f"""
+WITH p AS ({SENSOR_PAYLOAD_PARSE_SQL}) SELECT post_id, site, device_id, received_at, error FROM p WHERE error IS NOT NULL
+"""
