@@ -32,10 +32,20 @@ def check_images(images: DataFrame, size: int = NUM_FEATURES) -> tuple[DataFrame
 
 
 def to_dense(valid: DataFrame, size: int = NUM_FEATURES) -> DataFrame:
-    """``features``: position p holds the pixel of index p + 1, else 0 (indices/pixels kept)."""
-    lookup = F.map_from_arrays(F.col("indices"), F.col("pixels"))
-    dense = F.transform(F.sequence(F.lit(1), F.lit(size)),
-                        lambda p: F.coalesce(F.element_at(lookup, p), F.lit(0.0)))
+    """``features``: position p holds the pixel of index p + 1, else 0 (indices/pixels kept).
+
+    Indices are checked to be strictly ascending, so the dense array is a
+    single merge: before each pixel come as many zeros as the gap from the
+    previous index, and the tail is padded to ``size``. Linear in ``size``
+    per row and entirely built-in.
+    """
+    idx, pix = F.col("indices"), F.col("pixels")
+    prev = F.slice(F.concat(F.array(F.lit(0)), idx), 1, F.size(idx))
+    entries = F.arrays_zip(idx.alias("i"), pix.alias("x"), prev.alias("p"))
+    pieces = F.transform(entries, lambda e: F.concat(F.array_repeat(F.lit(0.0), e["i"] - e["p"] - 1),
+                                                      F.array(e["x"])))
+    last = F.coalesce(F.try_element_at(idx, F.lit(-1)), F.lit(0))
+    dense = F.concat(F.flatten(pieces), F.array_repeat(F.lit(0.0), F.lit(size) - last))
     return valid.withColumn("features", dense)
 
 

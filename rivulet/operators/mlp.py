@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.session import ship_package
+
 
 @dataclass
 class Network:
@@ -178,6 +180,7 @@ def fit_mlp(train: DataFrame, validation: DataFrame | None, inputs: Sequence[str
     the train and validation RMSE in the label's units.
     """
     spark = train.sparkSession
+    ship_package(spark)
     inputs = list(inputs)
     stats = train.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(inputs)],
                       *[F.stddev_samp(c).alias(f"s_{i}") for i, c in enumerate(inputs)],

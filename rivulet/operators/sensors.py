@@ -87,7 +87,7 @@ def running_count(df: DataFrame, key: str, order: Sequence[str], flag: str, out:
             .drop("_b", "_c", "_off"))
 
 
-def stored_readings(readings: DataFrame, bucket_unit: str = "hour") -> DataFrame:
+def stored_readings(readings: DataFrame, bucket_unit: str = "minute") -> DataFrame:
     """Readings with ``presences``: the site's presence count up to and including each reading."""
     counted = running_count(readings, "site", READING_ORDER, "presence", "presences",
                             F.date_trunc(bucket_unit, F.col("ts")))
@@ -118,7 +118,7 @@ def critical_temperature_alerts(readings: DataFrame, limit: float = 30) -> DataF
     return readings.filter(F.col("temperature") > F.lit(limit)).select("post_id", "site", "ts", "temperature")
 
 
-def next_time(times: DataFrame, key: str, time: str, out: str, bucket_unit: str = "hour") -> DataFrame:
+def next_time(times: DataFrame, key: str, time: str, out: str, bucket_unit: str = "minute") -> DataFrame:
     """For each (key, time), the next greater time of the same key (null for the last).
 
     Computed within (key, bucket) and, for a bucket's last row, from the

@@ -39,6 +39,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
+            return spark.sparkContext.getCheckpointDir() or root
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
@@ -55,3 +58,29 @@ def work_path(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Jobs that run Python inside tasks (grouped pandas functions, the sensor
+    state) reference functions of this package; when it is not installed on
+    the executors, it is zipped on the driver and shipped with ``addPyFile``,
+    as ``spark-submit --py-files`` would.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_rivulet_shipped", False):
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    zpath = os.path.join(tempfile.mkdtemp(prefix="rivulet-pkg-"), "rivulet.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(zpath)
+    sc._rivulet_shipped = True

@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rivulet.operators import sensors as S
+from rivulet.session import ship_package
 from rivulet.streaming.sinks import BatchFolderSink, fan_out
 
 END_MARKER = "__end_of_input__"
@@ -79,6 +80,8 @@ class SiteState:
         self.last_arrival = d.get("last_arrival")      # µs of the latest kept arrival
         self.win_start = d.get("win_start")            # open surge window start, µs
         self.win_count = d.get("win_count", 0)
+        # Held readings by "device|seq", for constant-time retry checks.
+        self.held = {f"{p[2]}|{p[3]}": i for i, p in enumerate(self.pending) if p[3] is not None}
 
     def blob(self) -> str:
         return json.dumps({"count": self.count, "pending": self.pending, "seen": self.seen, "posts": self.posts,
@@ -145,6 +148,7 @@ class SiteProcessor:
         if not ready:
             return
         st.pending = [p for p in st.pending if p[4] >= upto_us]
+        st.held = {f"{p[2]}|{p[3]}": i for i, p in enumerate(st.pending) if p[3] is not None}
         ready.sort(key=lambda p: (p[4], p[2], -1 if p[3] is None else 0, p[3] if p[3] is not None else 0, p[0]))
         for p in ready:
             rec = dict(zip(READING_COLS, p))
@@ -205,12 +209,13 @@ class SiteProcessor:
                     k = f"{rec['device_id']}|{seq}"
                     if k in st.seen:
                         continue
-                    dup = [i for i, p in enumerate(st.pending) if p[2] == item[2] and p[3] == seq]
-                    if dup:
-                        held = st.pending[dup[0]]
+                    if k in st.held:
+                        i = st.held[k]
+                        held = st.pending[i]
                         if (item[5], item[0]) < (held[5], held[0]):
-                            st.pending[dup[0]] = item
+                            st.pending[i] = item
                         continue
+                    st.held[k] = len(st.pending)
                 arrival = item[5]
                 if st.last_arrival is not None and arrival - st.last_arrival > self.silence:
                     out.append(self._alert(site, "deadman", "email", st.last_arrival + self.silence,
@@ -255,6 +260,7 @@ def end_markers(posts: DataFrame, as_of_col: str = "as_of") -> DataFrame:
 def sensor_stream(posts: DataFrame, processor: SiteProcessor | None = None) -> DataFrame:
     """Streaming posts to the unified output rows of the per-site state step."""
     processor = processor or SiteProcessor()
+    ship_package(posts.sparkSession)
     marker = F.col("device_id") == F.lit(END_MARKER)
     parsed = S.parse_payloads(posts.filter(~marker), dedup=False)
     markers = posts.filter(marker).select(

@@ -46,14 +46,14 @@ class BatchFolderSink:
 def fan_out(*sinks: BatchFn) -> BatchFn:
     """One ``foreachBatch`` callback that feeds every non-empty batch to several sinks.
 
-    The batch is persisted once so each sink reuses it instead of re-reading
-    the source.
+    The batch is persisted and materialised by one count, so the source (and
+    any stateful step before it) is evaluated once however many sinks read it.
     """
     def run(df: DataFrame, batch_id: int) -> None:
-        if df.isEmpty():
-            return
         df.persist()
         try:
+            if df.count() == 0:
+                return
             for sink in sinks:
                 sink(df, batch_id)
         finally:
