@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 def dedup_ratings(raw: DataFrame) -> DataFrame:
     """One current rating per (user, movie): the latest ``rated_at`` wins, then the greater rating.
 
-    ``max(struct(rated_at, rating))`` is an ordinary hash aggregate, so exact
-    repeats and re-ratings collapse with a partial aggregate before the shuffle.
+    One shuffle by (user, movie); both steps are then hash aggregates on
+    primitive buffers: the greatest rating per (user, movie, time), and the
+    rating at the latest time per (user, movie). (A ``max`` over a struct
+    would force sort-based aggregation on the largest table.)
     """
-    latest = F.max(F.struct("rated_at", "rating")).alias("latest")
-    return (raw.groupBy("user_id", "movie_id").agg(latest)
-            .select("user_id", "movie_id",
-                    F.col("latest.rating").alias("rating"),
-                    F.col("latest.rated_at").alias("rated_at")))
+    per_time = (raw.repartition("user_id", "movie_id")
+                .groupBy("user_id", "movie_id", "rated_at").agg(F.max("rating").alias("rating")))
+    latest = per_time.groupBy("user_id", "movie_id").agg(F.max_by("rating", "rated_at").alias("rating"),
+                                                          F.max("rated_at").alias("rated_at"))
+    return latest.select("user_id", "movie_id", "rating", "rated_at")
 
 
 def item_rating_stats(ratings: DataFrame) -> DataFrame:
