@@ -97,3 +97,34 @@ def read_text_batches(spark: SparkSession, path: str) -> DataFrame:
     if not _has_batches(spark, path):
         return spark.createDataFrame([], "value string")
     return spark.read.text(path).select("value")
+
+
+class PointWriter:
+    """Writes line-protocol points of each micro-batch to a time-series store in batches.
+
+    ``send`` receives a list of lines (at most ``batch_size``) and is called
+    inside the tasks, once per batch of a partition, so points are never
+    collected on the driver and never written one request per row. Points
+    are keyed by measurement, tags and time in the store, so a replayed
+    micro-batch overwrites the same points.
+    """
+
+    def __init__(self, send, batch_size: int = 5000, column: str = "line"):
+        self.send = send
+        self.batch_size = batch_size
+        self.column = column
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        send, size, col = self.send, self.batch_size, self.column
+
+        def write(rows):
+            buf = []
+            for r in rows:
+                buf.append(r[col])
+                if len(buf) >= size:
+                    send(buf)
+                    buf = []
+            if buf:
+                send(buf)
+
+        df.select(col).foreachPartition(write)

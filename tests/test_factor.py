@@ -73,3 +73,34 @@ def test_pairwise_models_beat_chance(spark):
         users, items = MF.fit_pairwise(liked, 8, loss, epochs=5)
         auc = MF.ranking_auc(users, items, liked)
         assert auc > 0.6, (loss, auc)
+
+
+def test_similar_by_factors_brute_force(spark):
+    import numpy as np
+    rng = np.random.default_rng(3)
+    vecs = {i: rng.normal(size=5) for i in range(40)}
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in vecs.items()], "movie_id long, features array<double>")
+    got = MF.similar_by_factors(df, "movie_id", [3, 7], n=4).collect()
+    for q in (3, 7):
+        u = vecs[q] / np.linalg.norm(vecs[q])
+        sims = sorted(((-round(float(u @ (v / np.linalg.norm(v))), 12), i) for i, v in vecs.items() if i != q))
+        want = [i for _, i in sims[:4]]
+        have = [r.neighbour_id for r in sorted((r for r in got if r.movie_id == q), key=lambda r: r.rank)]
+        assert have == want
+
+
+def test_point_writer_batches(spark, tmp_path):
+    from rivulet.streaming.sinks import PointWriter
+    out = str(tmp_path)
+
+    def send(lines):
+        import os
+        import uuid
+        with open(os.path.join(out, uuid.uuid4().hex), "w") as f:
+            f.write("\n".join(lines))
+
+    df = spark.range(25).selectExpr("concat('m value=', id, ' 0') AS line").repartition(2)
+    PointWriter(send, batch_size=10)(df, 0)
+    import os
+    files = [open(os.path.join(out, f)).read().split("\n") for f in os.listdir(out)]
+    assert sum(len(f) for f in files) == 25 and max(len(f) for f in files) <= 10
