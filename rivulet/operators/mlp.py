@@ -171,6 +171,17 @@ def _shard_trainer(net: Network, period: int, key: str, inputs: list[str], label
     return run
 
 
+def _errors(net: Network, train: DataFrame, validation: DataFrame | None, label: str):
+    """Train and validation RMSE of the network in one job (rows tagged by their part)."""
+    parts = train.select(F.lit("t").alias("_part"), *net.inputs, label)
+    if validation is not None:
+        parts = parts.unionByName(validation.select(F.lit("v").alias("_part"), *net.inputs, label))
+    scored = add_prediction(parts, net, "_pred")
+    rows = {r["_part"]: r["rmse"] for r in scored.groupBy("_part").agg(
+        F.sqrt(F.avg(F.pow(F.col(label) - F.col("_pred"), 2))).alias("rmse")).collect()}
+    return rows.get("t"), rows.get("v")
+
+
 def fit_mlp(train: DataFrame, validation: DataFrame | None, inputs: Sequence[str], label: str, key: str,
             hidden: Sequence[int] = (8, 8, 8), rate: float = 0.001, steps: int = 5000, batch_size: int = 30,
             clip: float = 5.0, periods: int = 10, shards: int = 4, seed: int = 0):
@@ -182,6 +193,10 @@ def fit_mlp(train: DataFrame, validation: DataFrame | None, inputs: Sequence[str
     spark = train.sparkSession
     ship_package(spark)
     inputs = list(inputs)
+    # Both parts are read once per period for the learning curve: keep them.
+    train = train.select(key, *inputs, label).persist()
+    if validation is not None:
+        validation = validation.select(key, *inputs, label).persist()
     stats = train.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(inputs)],
                       *[F.stddev_samp(c).alias(f"s_{i}") for i, c in enumerate(inputs)],
                       F.avg(label).alias("tm"), F.stddev_samp(label).alias("ts")).first()
@@ -201,11 +216,10 @@ def fit_mlp(train: DataFrame, validation: DataFrame | None, inputs: Sequence[str
         avg = sum(np.asarray(p["w"]) * p["rows"] for p in parts) / max(total, 1)
         net = net.with_flat(avg)
         done += per_period
-
-        def err(df: DataFrame, _net=net):
-            scored = add_prediction(df, _net, "_pred")
-            return scored.agg(F.sqrt(F.avg(F.pow(F.col(label) - F.col("_pred"), 2)))).first()[0]
-        curve.append((period, done, err(train), err(validation) if validation is not None else None))
+        curve.append((period, done, *_errors(net, train, validation, label)))
     data.unpersist()
+    train.unpersist()
+    if validation is not None:
+        validation.unpersist()
     schema = "period int, steps int, train_rmse double, validation_rmse double"
     return net, spark.createDataFrame(curve, schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,13 +63,21 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per SparkContext).
 
     Jobs that run Python inside tasks (grouped pandas functions, the sensor
-    state) reference functions of this package; when it is not installed on
-    the executors, it is zipped on the driver and shipped with ``addPyFile``,
-    as ``spark-submit --py-files`` would.
+    state) reference functions of this package, so it is zipped on the
+    driver and shipped with ``addPyFile``, as ``spark-submit --py-files``
+    would; workers can then import it wherever they run.
     """
     sc = spark.sparkContext
-    if getattr(sc, "_rivulet_shipped", False):
-        return
+    with _SHIP_LOCK:
+        if getattr(sc, "_rivulet_shipped", False):
+            return
+        _ship(sc)
+
+
+_SHIP_LOCK = threading.Lock()
+
+
+def _ship(sc) -> None:
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
