@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from rivulet.operators import sensors as S
-from rivulet.sources.tables import read_table
+from rivulet.session import work_path
+from rivulet.sources.tables import SCHEMAS, read_table, stream_table
+from rivulet.streaming import sensors as SS
+from rivulet.streaming.sinks import read_batches, read_keyed
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
@@ -145,10 +149,6 @@ FROM w GROUP BY site, window_start HAVING count(*) FILTER (WHERE presence) > 2
 
 def _replay(spark: SparkSession, root: str):
     """Replay the posts table through the sensor stream and return its output folder."""
-    from rivulet.session import work_path
-    from rivulet.sources.tables import SCHEMAS, stream_table
-    from rivulet.streaming import sensors as SS
-
     out = work_path(spark, "sensor-stream")
     posts = read_table(spark, root, "sensor_posts")
     kept = S.accepted_readings(S.parse_payloads(posts))
@@ -163,12 +163,8 @@ def _replay(spark: SparkSession, root: str):
 
 def sensor_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stored readings after replaying the post stream (running presences per site)."""
-    from rivulet.streaming.sinks import read_keyed
-    from pyspark.sql import types as T
-
     out = _replay(spark, root)
-    from rivulet.streaming.sensors import OUT, READING_COLS
-    schema = T.StructType([f for f in OUT.fields if f.name in READING_COLS + ["presences"]])
+    schema = T.StructType([f for f in SS.OUT.fields if f.name in SS.READING_COLS + ["presences"]])
     table = read_keyed(spark, f"{out}/readings", schema, ["post_id"])
     return table.select("post_id", "site", "device_id", "seq", "ts", "temperature", "pressure", "humidity",
                         "presence", "presences")
@@ -179,9 +175,6 @@ ALERT_SCHEMA = "site string, kind string, channel string, alert_time timestamp,
 
 def pharmacy_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     """The final alert table (email and chat outputs together) after replaying the post stream."""
-    from pyspark.sql import types as T
-    from rivulet.streaming.sinks import read_batches
-
     out = _replay(spark, root)
     schema = T._parse_datatype_string(ALERT_SCHEMA)
     rows = read_batches(spark, f"{out}/alerts_email", schema).unionByName(
