@@ -63,15 +63,18 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per SparkContext).
 
     Jobs that run Python inside tasks (grouped pandas functions, the sensor
-    state) reference functions of this package, so it is zipped on the
-    driver and shipped with ``addPyFile``, as ``spark-submit --py-files``
-    would; workers can then import it wherever they run.
+    state) reference functions of this package. In local mode it is zipped
+    into a driver temporary folder and shipped with ``addPyFile``. On a
+    cluster nothing is written locally: deploy the package with the
+    application (``spark-submit --py-files`` or an installed wheel).
     """
     sc = spark.sparkContext
     with _SHIP_LOCK:
         if getattr(sc, "_rivulet_shipped", False):
             return
-        _ship(sc)
+        if sc.master.startswith("local"):
+            _ship(sc)
+        sc._rivulet_shipped = True
 
 
 _SHIP_LOCK = threading.Lock()
@@ -90,4 +93,3 @@ def _ship(sc) -> None:
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, base))
     sc.addPyFile(zpath)
-    sc._rivulet_shipped = True
