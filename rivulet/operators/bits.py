@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.bits import rotate_left, valid_bits, xor_arrays
+from rivulet.operators.general import drop_copies
 
 WIDTH = 96
 LETTERS = ["a", "b", "d", "e", "f"]
@@ -36,7 +37,7 @@ def valid_sessions(sessions: DataFrame, width: int = WIDTH) -> DataFrame:
     for letter in LETTERS:
         cond = valid_bits(F.col(f"msg_{letter}"), width)
         ok = cond if ok is None else ok & cond
-    return sessions.dropDuplicates(["session_id"]).filter(ok)
+    return drop_copies(sessions, ["session_id"]).filter(ok)
 
 
 def xor_combinations(sessions: DataFrame, width: int = WIDTH) -> DataFrame:

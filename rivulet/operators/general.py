@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def row_counts(df: DataFrame, predicates: Mapping[str, Column] | None = None) -> DataFrame:
@@ -30,3 +31,25 @@ def first_rows(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFram
 def append_rows(df: DataFrame, extra: DataFrame) -> DataFrame:
     """Union by column name that keeps duplicates."""
     return df.unionByName(extra)
+
+
+def drop_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key`` for tables where rows equal in ``key`` are exact copies (redeliveries).
+
+    A full-row ``distinct`` is a hash aggregate that combines copies
+    map-side; ``dropDuplicates(key)`` would keep the other columns with
+    ``first`` and fall back to sort-based aggregation for strings. Map
+    columns cannot be grouped, so such tables use ``dropDuplicates``.
+    """
+    def has_map(dt) -> bool:
+        if isinstance(dt, T.MapType):
+            return True
+        if isinstance(dt, T.StructType):
+            return any(has_map(f.dataType) for f in dt.fields)
+        if isinstance(dt, T.ArrayType):
+            return has_map(dt.elementType)
+        return False
+
+    if has_map(df.schema):
+        return df.dropDuplicates(list(key))
+    return df.distinct()

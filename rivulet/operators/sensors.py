@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.lineproto import point_line
+from rivulet.operators.general import drop_copies
 from rivulet.functions.parse import finite_number, is_json_object, parse_json_object
 
 MEASURES = ["temperature", "pressure", "humidity"]
@@ -39,7 +40,7 @@ def parse_payloads(posts: DataFrame, dedup: bool = True) -> DataFrame:
     stream drops them in its own state instead of an unbounded dedup).
     """
     if dedup:
-        posts = posts.dropDuplicates(["post_id"])
+        posts = drop_copies(posts, ["post_id"])
     text = F.regexp_replace(F.col("payload"), r"(?i)(:\s*)[+-]?nan(?=\s*[,}])", "$1null")
     j = parse_json_object(text, MEASURES + ["presence", "presencia"])
     df = posts.withColumn("_j", j).withColumn("_keys", F.json_object_keys(text))
@@ -58,13 +59,16 @@ def parse_payloads(posts: DataFrame, dedup: bool = True) -> DataFrame:
 
 def accepted_readings(parsed: DataFrame) -> DataFrame:
     """Accepted posts, one per reading: rows sharing device and a non-null seq collapse to the
-    earliest arrival (then the smallest post id); rows without seq stay as they are."""
+    earliest arrival (then the smallest post id); rows without seq stay as they are.
+
+    A first-row-per-group window: Spark limits each group to one row before
+    the shuffle as well as after it, so retries cost almost nothing to drop.
+    """
     ok = parsed.filter(F.col("error").isNull()).drop("error")
-    with_seq = ok.filter(F.col("seq").isNotNull())
-    first = F.min_by(F.struct(*[c for c in ok.columns if c not in ("device_id", "seq")]),
-                     F.struct("received_at", "post_id")).alias("_r")
-    kept = with_seq.groupBy("device_id", "seq").agg(first).select("device_id", "seq", "_r.*")
-    return kept.select(*ok.columns).unionByName(ok.filter(F.col("seq").isNull()))
+    first = Window.partitionBy("device_id", "seq").orderBy("received_at", "post_id")
+    kept = (ok.filter(F.col("seq").isNotNull()).withColumn("_rn", F.row_number().over(first))
+            .filter(F.col("_rn") == 1).drop("_rn"))
+    return kept.unionByName(ok.filter(F.col("seq").isNull()))
 
 
 def running_count(df: DataFrame, key: str, order: Sequence[str], flag: str, out: str,

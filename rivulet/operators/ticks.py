@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.lineproto import point_line
+from rivulet.operators.general import drop_copies
 from rivulet.functions.parse import finite_number, is_json_object, naive_utc_time, parse_json_object
 
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
@@ -14,7 +15,7 @@ RATE_MEASUREMENT = "cambios-divisas"
 
 def distinct_records(messages: DataFrame, key=RECORD_KEY) -> DataFrame:
     """Redelivered copies of a record count once."""
-    return messages.dropDuplicates(list(key))
+    return drop_copies(messages, key)
 
 
 def parse_ticks(messages: DataFrame) -> DataFrame:
