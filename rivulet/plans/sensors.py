@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.operators import sensors as S
@@ -173,14 +174,27 @@ def sensor_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
 ALERT_SCHEMA = "site string, kind string, channel string, alert_time timestamp, value double, ref bigint"
 
 
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alert table behind a sensor stream's email and chat outputs.
+
+    A silence is reported when it is detected and again, with its full
+    length, when the site reports back; per alert the latest micro-batch wins.
+    """
+    schema = T._parse_datatype_string(ALERT_SCHEMA)
+    parts = []
+    for channel in ("alerts_email", "alerts_chat"):
+        rows = read_batches(spark, f"{out}/{channel}", T.StructType(schema.fields + [
+            T.StructField("batch_id", T.LongType())]))
+        parts.append(rows)
+    rows = parts[0].unionByName(parts[1])
+    latest = Window.partitionBy("site", "kind", "alert_time", "ref").orderBy(F.col("batch_id").desc())
+    return (rows.withColumn("_rn", F.row_number().over(latest)).filter(F.col("_rn") == 1)
+            .select(*schema.fieldNames()))
+
+
 def pharmacy_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     """The final alert table (email and chat outputs together) after replaying the post stream."""
-    out = _replay(spark, root)
-    schema = T._parse_datatype_string(ALERT_SCHEMA)
-    rows = read_batches(spark, f"{out}/alerts_email", schema).unionByName(
-        read_batches(spark, f"{out}/alerts_chat", schema))
-    # A replayed batch rewrites its own folder, so each alert is stored once; keep one per identity.
-    return rows.dropDuplicates(["site", "kind", "alert_time", "ref"])
+    return read_alerts(spark, _replay(spark, root))
 
 
 PHARMACY_ALERT_STREAM_SQL = f"""

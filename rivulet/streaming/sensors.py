@@ -143,7 +143,13 @@ class SiteProcessor:
         st.win_start, st.win_count = None, 0
 
     def _release(self, st: SiteState, site: str, upto_us: float, out: list) -> None:
-        """Release held readings with ts < upto in reading order."""
+        """Release held readings with ts < upto in reading order; close a surge window that upto has passed."""
+        self._release_ready(st, site, upto_us, out)
+        if st.win_start is not None and st.win_start + self.window <= upto_us:
+            # No reading of that window can still arrive.
+            self._close_window(st, site, out)
+
+    def _release_ready(self, st: SiteState, site: str, upto_us: float, out: list) -> None:
         ready = [p for p in st.pending if p[4] < upto_us]
         if not ready:
             return

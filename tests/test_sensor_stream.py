@@ -47,3 +47,9 @@ def test_many_batches_and_restart(spark, root, tmp_path):
     a = sorted(tuple(r) for r in got.collect())
     b = sorted(tuple(r) for r in want.collect())
     assert a == b
+    cols = ["site", "kind", "channel", "alert_time", "value", "ref"]
+
+    def norm(df):
+        return sorted((r.site, r.kind, r.channel, r.alert_time, round(r.value, 6), r.ref)
+                      for r in df.select(*cols).collect())
+    assert norm(P.read_alerts(spark, out)) == norm(P.alert_table(spark, root))
