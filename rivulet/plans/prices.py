@@ -30,6 +30,12 @@ def tick_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return parsed.select(*ticks.RECORD_KEY, "tick_ts", "omg_eur", "omg_usd", "error", "raw")
 
 
+def tick_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected price-tick records with the reason and the raw value, for inspection."""
+    parsed = ticks.parse_ticks(_messages(spark, root))
+    return parsed.filter(F.col("error").isNotNull()).select(*ticks.RECORD_KEY, "error", "raw")
+
+
 def cross_rates(spark: SparkSession, root: str) -> DataFrame:
     rates = ticks.accepted_rates(_messages(spark, root))
     return rates.select(*ticks.RECORD_KEY, "tick_ts", "omg_eur", "omg_usd", "eur_usd", "usd_eur")
@@ -96,6 +102,11 @@ UNION ALL
 SELECT topic, kafka_partition, kafka_offset, NULL, NULL, NULL, 'bad_json', value FROM j WHERE NOT is_obj
 """
 
+TICK_QUARANTINE_SQL = f"""
+WITH q AS ({TICK_PARSE_QUARANTINE_SQL})
+SELECT topic, kafka_partition, kafka_offset, error, raw FROM q WHERE error IS NOT NULL
+"""
+
 CROSS_RATES_SQL = f"""
 WITH q AS ({TICK_PARSE_QUARANTINE_SQL})
 SELECT topic, kafka_partition, kafka_offset, tick_ts, omg_eur, omg_usd,

@@ -88,3 +88,7 @@ def test_stream_replay_gives_same_table(spark, tmp_path, root):
     got = sorted(tuple(r) for r in table.select(*expect.columns).collect())
     want = sorted(tuple(r) for r in expect.collect())
     assert got == want
+
+
+def test_tick_quarantine_against_sql(spark, root, duck):
+    assert_same(P.tick_quarantine(spark, root), duck, P.TICK_QUARANTINE_SQL)
