@@ -89,9 +89,15 @@ def add_prediction(df: DataFrame, net: Network, out: str = "predicted") -> DataF
     return df.withColumn(out, pred).drop(*temp)
 
 
-def predict_sql(net: Network) -> str:
-    """The same prediction as a SQL expression (ANSI arithmetic; ``greatest`` for ReLU)."""
-    layer = [f"(({c} - ({m!r})) / ({(s or 1.0)!r}))" for c, m, s in zip(net.inputs, net.means, net.stds)]
+def predict_sql(net: Network, means: list[str] | None = None, stds: list[str] | None = None) -> str:
+    """The same prediction as a SQL expression (ANSI arithmetic; ``greatest`` for ReLU).
+
+    ``means`` and ``stds`` may replace the network's standardisation
+    constants with SQL expressions (for example columns of a statistics row).
+    """
+    ms = means or [f"({m!r})" for m in net.means]
+    ss = stds or [f"({(s or 1.0)!r})" for s in net.stds]
+    layer = [f"(({c} - {m}) / {s})" for c, m, s in zip(net.inputs, ms, ss)]
     last = len(net.weights) - 1
     for k, (w, b) in enumerate(zip(net.weights, net.biases)):
         nxt = []

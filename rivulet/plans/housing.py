@@ -65,14 +65,19 @@ def housing_mlp_regression(spark: SparkSession, root: str, steps: int = 5000, ra
     return curve
 
 
-def scoring_network(spark: SparkSession, root: str, seed: int = 0) -> mlp.Network:
+SCORING_SEED = 0
+SCORING_TARGET = (200.0, 100.0)  # target mean and deviation (thousands of dollars) the fixed network maps to
+
+
+def scoring_network(spark: SparkSession, root: str, seed: int = SCORING_SEED) -> mlp.Network:
     """A fixed 8-8-8 network (seeded weights) standardised on the housing features."""
     feats = _features(spark, root)
     stats = feats.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(H.FEATURES)],
                       *[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(H.FEATURES)]).first()
     means = [stats[f"m{i}"] or 0.0 for i in range(len(H.FEATURES))]
     stds = [stats[f"s{i}"] or 1.0 for i in range(len(H.FEATURES))]
-    return mlp.init_network(H.FEATURES, seed=seed, means=means, stds=stds, target_mean=200.0, target_std=100.0)
+    return mlp.init_network(H.FEATURES, seed=seed, means=means, stds=stds,
+                            target_mean=SCORING_TARGET[0], target_std=SCORING_TARGET[1])
 
 
 def mlp_scoring(spark: SparkSession, root: str) -> DataFrame:
@@ -96,3 +101,19 @@ SELECT "column", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v
        quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
 FROM l GROUP BY "column"
 """
+
+
+def _mlp_scoring_sql() -> str:
+    net = mlp.init_network(H.FEATURES, seed=SCORING_SEED, target_mean=SCORING_TARGET[0],
+                           target_std=SCORING_TARGET[1])
+    stats = ", ".join(f"avg({c}) AS m{i}, coalesce(nullif(stddev_samp({c}), 0), 1.0) AS s{i}"
+                      for i, c in enumerate(H.FEATURES))
+    expr = mlp.predict_sql(net, [f"st.m{i}" for i in range(len(H.FEATURES))],
+                           [f"st.s{i}" for i in range(len(H.FEATURES))])
+    return f"""
+WITH f AS ({HOUSING_FEATURES_SQL}), st AS (SELECT {stats} FROM f)
+SELECT block_id, {expr} AS predicted FROM f, st
+"""
+
+
+MLP_SCORING_SQL = _mlp_scoring_sql()

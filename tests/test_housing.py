@@ -11,6 +11,7 @@ from rivulet.plans import housing as P
 @pytest.mark.parametrize("job,sql", [
     (P.housing_features, P.HOUSING_FEATURES_SQL),
     (P.housing_describe, P.HOUSING_DESCRIBE_SQL),
+    (P.mlp_scoring, P.MLP_SCORING_SQL),
 ])
 def test_against_sql(spark, root, duck, job, sql):
     assert_same(job(spark, root), duck, sql)
@@ -114,3 +115,10 @@ def test_mlp_learns(spark, root):
     assert curve[-1].train_rmse < curve[0].train_rmse
     baseline = P.housing_linear_baseline(spark, big).first().rmse
     assert curve[-1].validation_rmse < 1.3 * baseline
+
+
+def test_scoring_sql_matches_spark(spark, root, duck):
+    net = P.scoring_network(spark, root)
+    got = P.mlp_scoring(spark, root)
+    sql = f"SELECT block_id, {mlp.predict_sql(net)} AS predicted FROM ({P.HOUSING_FEATURES_SQL})"
+    assert_same(got, duck, sql, digits=6)
