@@ -6,16 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def xor_arrays(cols: list[Column], width: int) -> Column:
-    """Position-wise XOR of several equal-length bit arrays."""
-    def at(i):
-        acc = cols[0][i].cast("int")
-        for c in cols[1:]:
-            acc = acc.bitwiseXOR(c[i].cast("int"))
-        return acc.cast("tinyint")
-    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), at)
-
-
 def rotate_left(bits: Column, d: int | Column, width: int) -> Column:
     """rotated[i] = bits[(i + d) mod width]; a negative ``d`` rotates right."""
     shift = d if isinstance(d, Column) else F.lit(d)
@@ -29,7 +19,24 @@ def hamming(a: Column, b: Column) -> Column:
                        lambda acc, p: acc + F.when(p["x"] != p["y"], 1).otherwise(0))
 
 
-def valid_bits(col: Column, width: int) -> Column:
-    """Non-null, exactly ``width`` long, every value 0 or 1."""
-    return (col.isNotNull() & (F.size(col) == F.lit(width))
-            & F.forall(col, lambda x: x.isin(0, 1)))
+def pack_limbs(bits: Column, width: int = 96, limb: int = 48) -> tuple[Column, Column]:
+    """A 0/1 array of ``width`` (2 x ``limb``) values as two non-negative BIGINTs, first bit highest.
+
+    Built from casts, string functions and ``conv`` only, so it stays in
+    generated code (no per-element lambda).
+    """
+    text = F.array_join(bits.cast("array<string>"), "")
+    hi = F.conv(F.substring(text, 1, limb), 2, 10).cast("bigint")
+    lo = F.conv(F.substring(text, limb + 1, width - limb), 2, 10).cast("bigint")
+    return hi, lo
+
+
+def limb_bit(hi: Column, lo: Column, pos: int, limb: int = 48) -> Column:
+    """The bit at ``pos`` (0 = first) of a pair of limbs, as 0 or 1."""
+    word, k = (hi, pos) if pos < limb else (lo, pos - limb)
+    return F.shiftright(word, limb - 1 - k).bitwiseAND(F.lit(1))
+
+
+def unpack_limbs(hi: Column, lo: Column, width: int = 96, limb: int = 48) -> Column:
+    """The 0/1 array of ``width`` values held in two limbs."""
+    return F.array(*[limb_bit(hi, lo, p, limb).cast("tinyint") for p in range(width)])

@@ -18,7 +18,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.bits import rotate_left, valid_bits, xor_arrays
+from rivulet.functions.bits import limb_bit, pack_limbs, rotate_left, unpack_limbs
 from rivulet.operators.general import drop_copies
 
 WIDTH = 96
@@ -31,32 +31,53 @@ def combination_names(letters=LETTERS) -> list[str]:
     return ["".join(c) for n in range(1, len(letters) + 1) for c in combinations(letters, n)]
 
 
+def _valid(col, width: int):
+    return (col.isNotNull() & (F.size(col) == F.lit(width))
+            & (F.array_min(col) >= F.lit(0)) & (F.array_max(col) <= F.lit(1)))
+
+
 def valid_sessions(sessions: DataFrame, width: int = WIDTH) -> DataFrame:
-    """One row per session id whose five messages are present and exactly ``width`` bits."""
+    """One row per session id whose five messages are present and exactly ``width`` bits of 0/1."""
     ok = None
     for letter in LETTERS:
-        cond = valid_bits(F.col(f"msg_{letter}"), width)
+        cond = _valid(F.col(f"msg_{letter}"), width)
         ok = cond if ok is None else ok & cond
     return drop_copies(sessions, ["session_id"]).filter(ok)
 
 
-def xor_combinations(sessions: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Per valid session, the XOR of each of the 31 message combinations, numbered 1 to 31."""
+def combination_limbs(sessions: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Per valid session and combination: the XOR as two 48-bit limbs (``hi``, ``lo``).
+
+    Each message is packed once; a combination is then a XOR of BIGINTs.
+    """
+    packed = valid_sessions(sessions, width)
+    for c in LETTERS:
+        hi, lo = pack_limbs(F.col(f"msg_{c}"), width)
+        packed = packed.withColumn(f"_h{c}", hi).withColumn(f"_l{c}", lo)
     items = []
     for no, name in enumerate(combination_names(), start=1):
-        bits = xor_arrays([F.col(f"msg_{c}") for c in name], width)
-        items.append(F.struct(F.lit(no).alias("combo_no"), F.lit(name).alias("combo"), bits.alias("bits")))
-    return valid_sessions(sessions, width).select("session_id", "tag_id", F.inline(F.array(*items)))
+        hi, lo = F.col(f"_h{name[0]}"), F.col(f"_l{name[0]}")
+        for c in name[1:]:
+            hi, lo = hi.bitwiseXOR(F.col(f"_h{c}")), lo.bitwiseXOR(F.col(f"_l{c}"))
+        items.append(F.struct(F.lit(no).alias("combo_no"), F.lit(name).alias("combo"), hi.alias("hi"), lo.alias("lo")))
+    return packed.select("session_id", "tag_id", F.inline(F.array(*items)))
+
+
+def xor_combinations(sessions: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Per valid session, the XOR of each of the 31 message combinations, numbered 1 to 31."""
+    limbs = combination_limbs(sessions, width)
+    return limbs.select("session_id", "tag_id", "combo_no", "combo",
+                        unpack_limbs(F.col("hi"), F.col("lo"), width).alias("bits"))
 
 
-def ones_per_position(combos: DataFrame, width: int = WIDTH) -> DataFrame:
+def ones_per_position(limbs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Per (tag, combination): sessions and the number of ones at each bit position.
 
-    One hash aggregate with ``width`` sums, combined map-side, so a tag with
-    a huge share of sessions still reduces in parallel.
+    One hash aggregate with ``width`` sums of shifted limb bits, combined
+    map-side, so a tag with a huge share of sessions still reduces in parallel.
     """
-    sums = [F.sum(F.col("bits")[i].cast("long")).alias(f"_p{i}") for i in range(width)]
-    agg = combos.groupBy("tag_id", "combo_no", "combo").agg(F.count(F.lit(1)).alias("sessions"), *sums)
+    sums = [F.sum(limb_bit(F.col("hi"), F.col("lo"), i)).alias(f"_p{i}") for i in range(width)]
+    agg = limbs.groupBy("tag_id", "combo_no", "combo").agg(F.count(F.lit(1)).alias("sessions"), *sums)
     return agg.select("tag_id", "combo_no", "combo", "sessions",
                       F.array(*[F.col(f"_p{i}") for i in range(width)]).alias("ones"))
 

@@ -17,7 +17,7 @@ def xor_combinations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _bias(spark: SparkSession, root: str):
-    ones = B.ones_per_position(_combos(spark, root))
+    ones = B.ones_per_position(B.combination_limbs(read_table(spark, root, "tag_sessions")))
     secrets = read_table(spark, root, "tag_secrets")
     return ones, secrets, B.combination_bias(ones, secrets)
 

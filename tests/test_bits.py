@@ -49,10 +49,21 @@ def test_planted_secret_is_recovered(spark):
               "msg_d array<tinyint>, msg_e array<tinyint>, msg_f array<tinyint>")
     secrets = spark.createDataFrame([(1, secret, [1 - x for x in secret], [0] * 96)],
                                     "tag_id long, k1 array<tinyint>, k2 array<tinyint>, id_bits array<tinyint>")
-    ones = B.ones_per_position(B.xor_combinations(sessions))
+    ones = B.ones_per_position(B.combination_limbs(sessions))
     bias = B.combination_bias(ones, secrets)
     best = B.best_combinations(bias, 1)
     top = {r.target: (r.combo, r.invert) for r in best.collect()}
     assert top["k1"] == ("ab", False) and top["k2"] == ("ab", True)
     est = {r.target: r for r in B.recovery_error(B.majority_vote(ones, best), secrets).collect()}
     assert est["k1"].wrong_bits == 0 and est["k2"].wrong_bits == 0 and est["k1"].votes == 200
+
+
+def test_limbs_round_trip(spark):
+    import random
+    from rivulet.functions.bits import pack_limbs, unpack_limbs
+    rng = random.Random(5)
+    rows = [([rng.randint(0, 1) for _ in range(96)],) for _ in range(50)] + [([1] * 96,), ([0] * 96,)]
+    df = spark.createDataFrame(rows, "b array<tinyint>")
+    hi, lo = pack_limbs(df.b)
+    back = df.select("b", unpack_limbs(hi, lo).alias("r")).collect()
+    assert all(list(r.b) == list(r.r) for r in back)
