@@ -35,11 +35,8 @@ def start_exchange_rates(messages: DataFrame, out: str, checkpoint: str, trigger
     ``points`` (line protocol, one point per accepted tick), ``rejects``
     (raw record with the reason).
     """
-    def parsed(df: DataFrame) -> DataFrame:
-        return ticks.parse_ticks(df)
-
     def rates(df: DataFrame) -> DataFrame:
-        ok = parsed(df).filter(F.col("error").isNull())
+        ok = df.filter(F.col("error").isNull())
         return ticks.cross_rates(ok).select(*ticks.RECORD_KEY, "tick_ts", F.col("key").alias("poller"),
                                             "omg_eur", "omg_usd", "eur_usd", "usd_eur", "kafka_ts")
 
@@ -47,12 +44,13 @@ def start_exchange_rates(messages: DataFrame, out: str, checkpoint: str, trigger
         return ticks.rate_points(rates(df)).select("line")
 
     def rejects(df: DataFrame) -> DataFrame:
-        return parsed(df).filter(F.col("error").isNotNull()).select(*ticks.RECORD_KEY, "error", "raw")
+        return df.filter(F.col("error").isNotNull()).select(*ticks.RECORD_KEY, "error", "raw")
 
     fn = fan_out(BatchFolderSink(f"{out}/rates", rates),
                  BatchFolderSink(f"{out}/points", points, fmt="text"),
                  BatchFolderSink(f"{out}/rejects", rejects))
-    return _start(messages, fn, checkpoint, trigger, available_now)
+    # Parsing is part of the streaming plan, so each batch is parsed once and shared by the sinks.
+    return _start(ticks.parse_ticks(messages), fn, checkpoint, trigger, available_now)
 
 
 def start_keyed(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
