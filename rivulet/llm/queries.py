@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, mixing, quality_rules, secrets
+from rivulet.llm import decontamination, mixing, near_duplicates, quality_rules, secrets
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -33,6 +33,11 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and the one document to keep of it."""
+    return near_duplicates.near_duplicates(_documents(spark, root), size=4)
+
+
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     """Passwords, access keys and other secrets in each document, as spans to be masked."""
     versions = _documents(spark, root).select(F.col("doc_id").alias("path"), "text")

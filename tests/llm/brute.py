@@ -56,3 +56,18 @@ def secrets(text: str | None) -> list[tuple[int, int, str, int]]:
             if len(m[group]) >= least:
                 out.append((m.start(), k, kind, m.end()))
     return sorted(out)
+
+
+def near_duplicates(documents: dict, size: int, least: int = 80) -> dict:
+    sets = {}
+    for doc, text in documents.items():
+        ws = words(lower(text or ""))
+        sets[doc] = {tuple(ws[i : i + size]) for i in range(max(1, len(ws) - size + 1))} if ws else set()
+    label = {d: d for d in sets}
+    for a in sets:
+        for b in sets:
+            both = len(sets[a] & sets[b])
+            if both and 100 * both >= least * (len(sets[a]) + len(sets[b]) - both) and label[a] != label[b]:
+                low, high = sorted((label[a], label[b]))
+                label = {d: low if x == high else x for d, x in label.items()}
+    return {d: (len(sets[d]), label[d], label[d] == d) for d in sets}
