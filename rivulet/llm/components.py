@@ -17,7 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     to the shared work folder, so a lost executor costs one pass at most.
     """
     spark = edges.sparkSession
-    edges, before = edges.select("a", "b").where("a <> b"), None
+    path = work_path(spark, "edges")
+    edges.select("a", "b").where("a <> b").write.parquet(path)
+    edges, before = spark.read.parquet(path), None
     while True:
         both = edges.union(edges.select("b", "a"))
         large = _point_to_minimum(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

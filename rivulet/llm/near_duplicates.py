@@ -26,9 +26,10 @@ from rivulet.session import ship_package, work_path
 #: Signature coordinates under which documents are posted. A pair of similarity
 #: 0.8 agrees on none of them with probability 0.2 ** 20.
 COORDINATES = 20
-#: Equal coordinates that make a document part of the family of a posting list's first document.
-#: Two similar documents share most lists, so low enough a number puts both into one family.
-COLLISIONS = 2
+#: Equal coordinates (a similarity of about 0.3) that make a document part of the family of a
+#: posting list's first document. Two similar documents share most lists, and one of the first
+#: documents there is about as similar to both.
+COLLISIONS = 6
 #: Documents of a family compared in one task; larger families are compared block by block.
 BLOCK = 512
 
