@@ -123,7 +123,8 @@ def confirmed_links(documents: DataFrame, members: DataFrame, size: int, least:
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     placed = members.join(blocks, "component").select("id", "component", "blocks", block.alias("block"))
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(placed, "id")
+    # The families grow with the corpus: joined by a shuffle at every size, never broadcast.
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(placed.hint("merge"), "id")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
