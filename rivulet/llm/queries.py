@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, mixing, near_duplicates, quality_rules, secrets
+from rivulet.llm import decontamination, mixing, near_duplicates, quality_rules, repeats, secrets
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -66,3 +66,8 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (F.col("failed").bitwiseAND(F.lit(base)) != 0).alias("base_failed"), "kept", "failed",
     )
+
+
+def passages_kept_once(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document when passages that an earlier document holds are cut."""
+    return repeats.without_repeats(_documents(spark, root))

@@ -71,3 +71,14 @@ def near_duplicates(documents: dict, size: int, least: int = 80) -> dict:
                 low, high = sorted((label[a], label[b]))
                 label = {d: low if x == high else x for d, x in label.items()}
     return {d: (len(sets[d]), label[d], label[d] == d) for d in sets}
+
+
+def without_repeats(documents: dict, size: int = 50) -> dict:
+    seen, out = set(), {}
+    for doc in sorted(documents):
+        ws = words(documents[doc])
+        own = [tuple(ws[i : i + size]) for i in range(len(ws) - size + 1)]
+        gone = {j for i, w in enumerate(own) if w in seen for j in range(i, i + size)}
+        seen |= set(own)
+        out[doc] = (len(ws), len(gone), sha(" ".join(w for i, w in enumerate(ws) if i not in gone)))
+    return out
