@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, mixing, near_duplicates, quality_rules, repeats, secrets
+from rivulet.llm import decontamination, mixing, near_duplicates, quality_model, quality_rules, repeats, secrets, toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -71,3 +71,23 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def passages_kept_once(spark: SparkSession, root: str) -> DataFrame:
     """What stays of each document when passages that an earlier document holds are cut."""
     return repeats.without_repeats(_documents(spark, root))
+
+
+def _remainder(parts: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality; a quarter of the labels is held out to measure that."""
+    documents, held_out = _documents(spark, root), _remainder(4) == 2
+    sample = quality_model.labelled_sample(documents, spark.read.parquet(f"{root}/labels.parquet"), "quality", ~held_out, quality_model.SAMPLE)
+    scored = quality_model.score(documents, quality_model.train(sample))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of the labels is held out to measure that."""
+    documents, held_out = _documents(spark, root), _remainder(5) == 0
+    sample = quality_model.labelled_sample(documents, spark.read.parquet(f"{root}/labels.parquet"), "toxic", ~held_out, toxicity.SAMPLE)
+    scored = toxicity.score(documents, toxicity.train(sample))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -100,10 +100,24 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def split_words(texts: pa.Array, lower: bool = True) -> Words:
-    """Words between ASCII white space, with A-Z and a-z alike if ``lower``."""
+def prefix_hashes(words: Words, sizes: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size: the words of at least so many bytes and the fingerprints of their beginnings."""
+    up, down = _CHAR_POWERS.get(len(words.data) + 1)
+    sums = np.zeros(len(words.data) + 1, dtype=np.uint64)
+    np.cumsum(_LOWER[words.data] * up[: len(words.data)], out=sums[1:])
+    for size in sizes:
+        at = np.flatnonzero(words.ends - words.starts >= size)
+        starts = words.starts[at]
+        yield at, mix((sums[starts + size] - sums[starts]) * down[starts])
+
+
+def split_words(texts: pa.Array, lower: bool = True, between: np.ndarray = _SPACE) -> Words:
+    """Words between ASCII white space, with A-Z and a-z alike if ``lower``.
+
+    ``between`` marks other bytes that part words, as a table of 256 truth values.
+    """
     data, offsets = text_bytes(texts)
-    solid = ~_SPACE[data]
+    solid = ~between[data]
     full = offsets[:-1] < offsets[1:]
     before, after = np.zeros(len(data), dtype=bool), np.zeros(len(data), dtype=bool)
     before[1:], after[:-1] = solid[:-1], solid[1:]
