@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, mixing, near_duplicates, quality_model, quality_rules, repeats, secrets, toxicity
+from rivulet.llm import decontamination, language_model, mixing, near_duplicates, privacy, quality_model, quality_rules, repeats, secrets, toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +91,18 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     sample = quality_model.labelled_sample(documents, spark.read.parquet(f"{root}/labels.parquet"), "toxic", ~held_out, toxicity.SAMPLE)
     scored = toxicity.score(documents, toxicity.train(sample))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each document under a bigram model; a seventh is held out of its training."""
+    documents, held_out = _documents(spark, root), _remainder(7) == 2
+    model = language_model.fit(documents.where(~held_out))
+    scored = language_model.score(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses, numbers and words that disclose them in each document, as spans to be masked."""
+    found = privacy.find_personal_data(_documents(spark, root))
+    counts = [_count(F.col("base"), kind) for kind in privacy.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(_joined(F.col("base")), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.llm.words import prefix_hashes, slices, split_words, text_bytes, windows
 from rivulet.session import ship_package
@@ -166,8 +166,8 @@ def train(sample: DataFrame) -> Lexicon:
     return Lexicon(np.frombuffer(row.marks, np.uint64), np.frombuffer(row.shares), float(np.frombuffer(row.rest)[0]), np.frombuffer(row.pairs).reshape(27, 27))
 
 
-def score(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``doc_id`` and ``score``: the share of toxic texts among holders of the text's clearest mark."""
+def score(documents: DataFrame, lexicon: Lexicon, keep: tuple[str, ...] = ("doc_id",), name: str = "score") -> DataFrame:
+    """The columns ``keep`` of all documents and the share of toxic texts among holders of the text's clearest mark."""
     spark = documents.sparkSession
     ship_package(spark)
     sent = spark.sparkContext.broadcast(lexicon)
@@ -183,6 +183,7 @@ def score(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
                 hit = hit[np.isin(marks[hit], known.marks)]
                 scores = np.full(len(part), known.rest)
                 np.maximum.at(scores, owner[hit], known.shares[np.searchsorted(known.marks, marks[hit])])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in keep], pa.array(scores)], [*keep, name])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
+    schema = T.StructType([*[documents.schema[c] for c in keep], T.StructField(name, T.DoubleType())])
+    return documents.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, schema)

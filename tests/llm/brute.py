@@ -82,3 +82,18 @@ def without_repeats(documents: dict, size: int = 50) -> dict:
         seen |= set(own)
         out[doc] = (len(ws), len(gone), sha(" ".join(w for i, w in enumerate(ws) if i not in gone)))
     return out
+
+
+def luhn(digits: str) -> bool:
+    return sum(int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def personal_data(text: str | None) -> list[tuple[int, int, str, int]]:
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(x) <= 255 for x in t.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda t: 14 <= len(digits(t)) <= 19 and luhn(digits(t))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 10 <= len(digits(t)) <= 15),
+    }
+    return sorted((m.start(), k, kind, m.end()) for k, (kind, (p, ok)) in enumerate(rules.items()) for m in re.finditer(p, text or "") if ok(m[0]))
