@@ -25,7 +25,9 @@ def parse_json_object(col: str | Column, fields: list[str]) -> Column:
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields]
                           + [T.StructField(CORRUPT, T.StringType())])
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(c, schema, JSON_OPTIONS)
+    # As the only element of an array, an object with anything after it is malformed.
+    parsed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def is_json_object(parsed: Column) -> Column:

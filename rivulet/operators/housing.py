@@ -78,10 +78,11 @@ def minibatches(train: DataFrame, key: str, order: str = "order", batch_size: in
                 seed: int = 0) -> DataFrame:
     """Batches cut once from consecutive rows; their visiting order is reshuffled every epoch.
 
+    ``order`` numbers the rows from 0 without gaps.
+
     Returns one row per (epoch, row): epoch (1-based), key, batch_id, step.
     """
-    rows = global_rank(train.select(key, order), [order], "_i")
-    rows = rows.select(key, (F.col("_i") / F.lit(batch_size)).cast("bigint").alias("batch_id"))
+    rows = train.select(key, F.floor(F.col(order) / F.lit(batch_size)).cast("bigint").alias("batch_id"))
     batches = rows.select("batch_id").distinct()
     per_epoch = batches.select("batch_id", F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
     shuffle = F.xxhash64(F.lit(seed).cast("bigint"), F.col("epoch"), F.col("batch_id"))

@@ -64,4 +64,5 @@ def integer_readings(messages: DataFrame) -> DataFrame:
 
 
 def scale_value(df: DataFrame, factor: int = 2, col: str = "value", out: str = "doubled") -> DataFrame:
-    return df.withColumn(out, F.col(col) * F.lit(factor))
+    """Multiply a column; a product beyond the column's type is null."""
+    return df.withColumn(out, F.try_multiply(F.col(col), F.lit(factor)))

@@ -46,14 +46,13 @@ def housing_linear_baseline(spark: SparkSession, root: str) -> DataFrame:
     return H.linear_baseline(_features(spark, root))[1]
 
 
-def _train_validation(spark: SparkSession, root: str, seed: int = 0, head: int = 12000, tail: int = 5000):
-    """Train and validation blocks; below head + tail blocks both shrink in proportion."""
+def _train_validation(spark: SparkSession, root: str, seed: int = 0):
+    """All complete blocks, 12 of 17 parts for training and the rest for validation."""
     feats = H.complete_rows(_features(spark, root), H.FEATURES + [H.TARGET])
     blocks = read_table(spark, root, "housing_blocks").select("block_id")
     n = blocks.count()
-    if n < head + tail:
-        head, tail = (n * head) // (head + tail), n - (n * head) // (head + tail)
-    split = H.shuffled_split(blocks, "block_id", head, tail, seed=seed)
+    head = n * 12 // 17
+    split = H.shuffled_split(blocks, "block_id", head, n - head, seed=seed)
     joined = feats.join(split.select("block_id", "part"), "block_id")
     return joined.filter(F.col("part") == "train"), joined.filter(F.col("part") == "validation")
 

@@ -21,6 +21,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[Data
     type goes to the quarantine with ``reason`` naming the first such column.
     """
     raw = (spark.read.option("header", True).option("mode", "PERMISSIVE").option("inferSchema", False)
+           .option("enforceSchema", False)  # a file with another header fails instead of being bound by position
            .csv(path))
     present = set(raw.columns)
     typed, checks = [], []

@@ -24,9 +24,9 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
 
 
 def socket_stream(spark: SparkSession, host: str, port: int, source: str = "socket") -> DataFrame:
-    """Text lines from a socket, numbered like ``text_lines`` rows (line_no from arrival order)."""
+    """Text lines from a socket with the name of their source."""
     raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
-    return raw.select(F.lit(source).alias("source"), F.monotonically_increasing_id().alias("line_no"), "value")
+    return raw.select(F.lit(source).alias("source"), "value")
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
