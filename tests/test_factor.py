@@ -46,6 +46,12 @@ def test_new_user_recommendations_laws(spark, root):
     assert all(r["count"] > 5 for r in recs)
     preds = [r.predicted for r in sorted(recs, key=lambda r: r.rank)]
     assert preds == sorted(preds, reverse=True)
+    assert len({r.test_rmse for r in recs}) == 1 and 0 < recs[0].test_rmse < 1.5
+
+
+def test_new_user_error_is_reported_without_a_list(spark, small_root):
+    rows = P.new_user_recommendations(spark, small_root, own=[(1, 4.0)], min_count=10**9).collect()
+    assert len(rows) == 1 and rows[0]["rank"] is None and rows[0].test_rmse > 0
 
 
 def test_top_n_by_dot_brute_force(spark):

@@ -34,7 +34,7 @@ def test_similar_movies_are_cosine_rows(spark, root):
     sm = P.similar_movies(spark, root, ids + ids[:1]).collect()
     full = P.cosine_neighbours(spark, root).filter(F.col("movie_id").isin(ids)).collect()
     assert sorted(map(tuple, sm)) == sorted(map(tuple, full))
-    assert all(r.movie_id != ids[-1] or True for r in sm)
+    assert {r.movie_id for r in sm} <= set(ids)
 
 
 def test_similar_users_brute_force(spark, root):
