@@ -80,9 +80,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 13, sh
     """Per document: ``n_words``, ``n_hit`` words inside item windows, the ``items`` found and ``contaminated``.
 
     A document is contaminated if at least ``share`` of its words are hit.
-    Documents without words or text are returned with zeros. Other columns of
-    the inputs are ignored; repeated ``doc_id`` rows are one document each only
-    if their ids differ.
+    Documents without words or text are returned with zeros. ``doc_id`` must be
+    unique; other columns of the inputs are ignored.
     """
     spans = contaminated_spans(documents, benchmark, size)
     in_order = Window.partitionBy("doc_id").orderBy("start", "length")
