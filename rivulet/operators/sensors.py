@@ -64,11 +64,10 @@ def accepted_readings(parsed: DataFrame) -> DataFrame:
     A first-row-per-group window: Spark limits each group to one row before
     the shuffle as well as after it, so retries cost almost nothing to drop.
     """
-    ok = parsed.filter(F.col("error").isNull()).drop("error")
-    first = Window.partitionBy("device_id", "seq").orderBy("received_at", "post_id")
-    kept = (ok.filter(F.col("seq").isNotNull()).withColumn("_rn", F.row_number().over(first))
-            .filter(F.col("_rn") == 1).drop("_rn"))
-    return kept.unionByName(ok.filter(F.col("seq").isNull()))
+    ok = parsed.filter(F.col("error").isNull()).drop("error") if "error" in parsed.columns else parsed
+    own = F.when(F.col("seq").isNull(), F.col("post_id"))
+    first = Window.partitionBy("device_id", "seq", own).orderBy("received_at", "post_id")
+    return ok.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def running_count(df: DataFrame, key: str, order: Sequence[str], flag: str, out: str,
@@ -171,29 +170,48 @@ def presence_surge_alerts(readings: DataFrame, window: str = "1 minute", delta:
                     "presences"))
 
 
-def alert_table(readings: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """The four store alerts in one table, routed to 'email' or 'chat'."""
-    dead = deadman_alerts(readings, as_of=as_of).select(
+def deadman_table(readings: DataFrame, silence_seconds: int = 3600, as_of: Column | None = None) -> DataFrame:
+    """Silences as email alerts; ``value`` is the minutes of silence when the alert is due."""
+    return deadman_alerts(readings, silence_seconds, as_of).select(
         "site", F.lit("deadman").alias("kind"), F.lit("email").alias("channel"),
-        F.col("alert_at").alias("alert_time"), F.col("gap_minutes").alias("value"),
+        F.col("alert_at").alias("alert_time"), F.lit(silence_seconds / 60).alias("value"),
         F.lit(None).cast("bigint").alias("ref"))
+
+
+def limit_table(readings: DataFrame) -> DataFrame:
+    """Readings beyond the temperature limit (email) or outside the humidity range (chat) as alerts."""
     temp = critical_temperature_alerts(readings).select(
         "site", F.lit("critical_temperature").alias("kind"), F.lit("email").alias("channel"),
         F.col("ts").alias("alert_time"), F.col("temperature").alias("value"), F.col("post_id").alias("ref"))
     hum = humidity_alerts(readings).select(
         "site", F.lit("humidity").alias("kind"), F.lit("chat").alias("channel"),
         F.col("ts").alias("alert_time"), F.col("humidity").alias("value"), F.col("post_id").alias("ref"))
-    surge = presence_surge_alerts(readings).select(
+    return temp.unionByName(hum)
+
+
+def surge_table(readings: DataFrame) -> DataFrame:
+    """Minutes with many presences as chat alerts."""
+    return presence_surge_alerts(readings).select(
         "site", F.lit("presence_surge").alias("kind"), F.lit("chat").alias("channel"),
         F.col("window_end").alias("alert_time"), F.col("presences").cast("double").alias("value"),
         F.lit(None).cast("bigint").alias("ref"))
-    return dead.unionByName(temp).unionByName(hum).unionByName(surge)
+
+
+def alert_table(readings: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """The four store alerts in one table, routed to 'email' or 'chat'."""
+    return (deadman_table(readings, as_of=as_of).unionByName(limit_table(readings))
+            .unionByName(surge_table(readings)))
 
 
 def sensor_points(stored: DataFrame) -> DataFrame:
-    """One line-protocol point per stored reading, tagged with its site."""
-    fields = {"temperature": F.col("temperature"), "pressure": F.col("pressure"),
-              "humidity": F.col("humidity"), "Detecciones": F.col("presences")}
+    """One line-protocol point per stored reading, tagged with its site.
+
+    Readings without a running count give points without that field; the store
+    merges it in when a point of the same site and time brings it later.
+    """
+    fields = {"temperature": F.col("temperature"), "pressure": F.col("pressure"), "humidity": F.col("humidity")}
+    if "presences" in stored.columns:
+        fields["Detecciones"] = F.col("presences")
     line = point_line(SENSOR_MEASUREMENT, fields, F.col("ts"), tags={"localizacion": F.col("site")})
     return stored.select("post_id", line.alias("line"))
 

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.operators import sensors as S
 from rivulet.session import work_path
-from rivulet.sources.tables import SCHEMAS, read_table, stream_table
+from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming import sensors as SS
-from rivulet.streaming.sinks import read_batches, read_keyed
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
@@ -148,53 +145,28 @@ FROM w GROUP BY site, window_start HAVING count(*) FILTER (WHERE presence) > 2
 
 # --- Streaming replays ---
 
-def _replay(spark: SparkSession, root: str):
+def _replay(spark: SparkSession, root: str) -> str:
     """Replay the posts table through the sensor stream and return its output folder."""
     out = work_path(spark, "sensor-stream")
-    posts = read_table(spark, root, "sensor_posts")
-    kept = S.accepted_readings(S.parse_payloads(posts))
-    markers = SS.end_markers(kept.select("site", "received_at"))
-    markers.write.parquet(f"{out}/_markers")
-    marker_stream = spark.readStream.schema(SCHEMAS["sensor_posts"]).parquet(f"{out}/_markers")
-    source = stream_table(spark, root, "sensor_posts").unionByName(marker_stream)
-    q = SS.start_sensor_stream(source, out, f"{out}/_checkpoint", available_now=True)
-    q.awaitTermination()
+    query = SS.start_sensor_stream(stream_table(spark, root, "sensor_posts"), out, f"{out}/_checkpoint",
+                                   available_now=True)
+    query.awaitTermination()
     return out
 
 
 def sensor_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stored readings after replaying the post stream (running presences per site)."""
-    out = _replay(spark, root)
-    schema = T.StructType([f for f in SS.OUT.fields if f.name in SS.READING_COLS + ["presences"]])
-    table = read_keyed(spark, f"{out}/readings", schema, ["post_id"])
-    return table.select("post_id", "site", "device_id", "seq", "ts", "temperature", "pressure", "humidity",
-                        "presence", "presences")
+    return SS.read_readings(spark, _replay(spark, root)).drop("received_at")
 
 
-ALERT_SCHEMA = "site string, kind string, channel string, alert_time timestamp, value double, ref bigint"
-
-
-def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """The alert table behind a sensor stream's email and chat outputs.
-
-    A silence is reported when it is detected and again, with its full
-    length, when the site reports back; per alert the latest micro-batch wins.
-    """
-    schema = T._parse_datatype_string(ALERT_SCHEMA)
-    parts = []
-    for channel in ("alerts_email", "alerts_chat"):
-        rows = read_batches(spark, f"{out}/{channel}", T.StructType(schema.fields + [
-            T.StructField("batch_id", T.LongType())]))
-        parts.append(rows)
-    rows = parts[0].unionByName(parts[1])
-    latest = Window.partitionBy("site", "kind", "alert_time", "ref").orderBy(F.col("batch_id").desc())
-    return (rows.withColumn("_rn", F.row_number().over(latest)).filter(F.col("_rn") == 1)
-            .select(*schema.fieldNames()))
+def sensor_commands_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The actuator commands sent while replaying the post stream."""
+    return SS.read_commands(spark, _replay(spark, root))
 
 
 def pharmacy_alert_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The final alert table (email and chat outputs together) after replaying the post stream."""
-    return read_alerts(spark, _replay(spark, root))
+    """The alerts sent by email and chat while replaying the post stream."""
+    return SS.read_alerts(spark, _replay(spark, root))
 
 
 PHARMACY_ALERT_STREAM_SQL = f"""
@@ -204,7 +176,7 @@ e AS (SELECT max(received_at) AS as_of FROM r),
 l AS (SELECT site, received_at, coalesce(lead(received_at) OVER (PARTITION BY site ORDER BY received_at), (SELECT as_of FROM e)) AS nxt FROM t),
 w AS (SELECT site, time_bucket(INTERVAL 1 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS ws, presence FROM r)
 SELECT site, 'deadman' AS kind, 'email' AS channel, received_at + INTERVAL 1 HOUR AS alert_time,
-       (epoch_us(nxt) - epoch_us(received_at)) / 60000000.0 AS value, CAST(NULL AS BIGINT) AS ref
+       60.0 AS value, CAST(NULL AS BIGINT) AS ref
 FROM l WHERE nxt - received_at > INTERVAL 1 HOUR
 UNION ALL SELECT site, 'critical_temperature', 'email', ts, temperature, post_id FROM r WHERE temperature > 30
 UNION ALL SELECT site, 'humidity', 'chat', ts, humidity, post_id FROM r WHERE humidity < 20 OR humidity > 60
@@ -212,6 +184,7 @@ UNION ALL SELECT site, 'presence_surge', 'chat', ws + INTERVAL 1 MINUTE, count(*
 FROM w GROUP BY site, ws HAVING count(*) FILTER (WHERE presence) > 2
 """
 
+SENSOR_COMMANDS_STREAM_SQL = ACTUATOR_COMMANDS_SQL
 SENSOR_INGEST_STREAM_SQL = STORED_READINGS_SQL
 ALERT_TABLE_SQL = PHARMACY_ALERT_STREAM_SQL
 

@@ -1,316 +1,177 @@
-"""The shop sensor stream: stored readings with running presence counts, commands, points and alerts.
-
-One stateful operator keyed by site (``applyInPandasWithState``) does the
-ordered work that a stream cannot express with built-in operators:
-
-* replayed posts (same post id) and retries of a reading (same device and
-  seq) are dropped, the earliest arrival winning; the ids are remembered
-  for ``dedup_horizon`` of arrival time, so the state stays bounded;
-* readings are held until no earlier reading can still arrive (the
-  arrival-time watermark has passed their sample time plus ``lateness``),
-  then released in (ts, device_id, seq, post_id) order with the site's
-  running presence count, which lives in the state and survives restarts;
-* the same ordered release closes one-minute windows for presence-surge
-  alerts, and each arrival is checked against the site's previous arrival
-  for dead-man (silence) alerts.
-
-A replay ends with one end-of-input marker per site (``device_id`` =
-``END_MARKER``, payload ``{"as_of": ...}``): it releases everything held
-and closes the trailing silence at ``as_of``. Live streams need no marker:
-an event-time timeout releases a quiet site's readings and raises its
-silence alert once the watermark has moved past them.
+"""The shop sensor stream: stored readings, actuator commands, points and alerts.
+
+The stream keeps one small row of state per reading (a board's sequence
+number, or the post itself where it has none): its earliest post. So retries
+and replayed posts add nothing, however late they come, and no post is ever too
+late to count. The state is spread by reading, never by site, which keeps a busy
+site from filling one task. For long-running streams use the RocksDB state
+store, which holds that state on disk.
+
+Every micro-batch appends what is new to folders under one output path:
+
+* ``readings``, ``points`` (line protocol) and ``quarantine``;
+* ``commands``, ``alerts_email`` and ``alerts_chat``. What to send is every row
+  where ``correction`` is false. A correction restates something sent before:
+  a reading that turns out to have an earlier post, or a minute whose presence
+  count has grown.
+
+A late reading changes the running presence counts of all that follow it, so
+the counts are added up when the table is read (``read_readings``).
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rivulet.operators import sensors as S
-from rivulet.session import ship_package
-from rivulet.streaming.sinks import BatchFolderSink, fan_out
-
-END_MARKER = "__end_of_input__"
-# Arrival time of the end-of-input markers: far beyond any real reading, inside pandas' time range.
-END_TIME = "2200-01-01 00:00:00"
-US = 1_000_000
-
-OUT = T.StructType([
-    T.StructField("kind", T.StringType()),          # 'reading', 'reject' or 'alert'
-    T.StructField("post_id", T.LongType()),
-    T.StructField("site", T.StringType()),
-    T.StructField("device_id", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("temperature", T.DoubleType()),
-    T.StructField("pressure", T.DoubleType()),
-    T.StructField("humidity", T.DoubleType()),
-    T.StructField("presence", T.BooleanType()),
-    T.StructField("presences", T.LongType()),
-    T.StructField("error", T.StringType()),
-    T.StructField("alert_kind", T.StringType()),
-    T.StructField("channel", T.StringType()),
-    T.StructField("alert_time", T.TimestampType()),
-    T.StructField("value", T.DoubleType()),
-    T.StructField("ref", T.LongType()),
-])
-STATE = T.StructType([T.StructField("blob", T.StringType())])
-
-READING_COLS = ["post_id", "site", "device_id", "seq", "ts", "received_at", "temperature", "pressure",
-                "humidity", "presence"]
-
-
-class SiteState:
-    """Everything one site carries between micro-batches (kept as JSON in the state store)."""
-
-    def __init__(self, blob: str | None = None):
-        d = json.loads(blob) if blob else {}
-        self.count = d.get("count", 0)                 # presences released so far
-        self.pending = d.get("pending", [])            # held readings, as lists in READING_COLS order (times in µs)
-        self.seen = d.get("seen", {})                  # "device|seq" -> received_at µs of released readings
-        self.posts = d.get("posts", {})                # post_id -> received_at µs of every post taken in
-        self.last_arrival = d.get("last_arrival")      # µs of the latest kept arrival
-        self.win_start = d.get("win_start")            # open surge window start, µs
-        self.win_count = d.get("win_count", 0)
-        # Held readings by "device|seq", for constant-time retry checks.
-        self.held = {f"{p[2]}|{p[3]}": i for i, p in enumerate(self.pending) if p[3] is not None}
-
-    def blob(self) -> str:
-        return json.dumps({"count": self.count, "pending": self.pending, "seen": self.seen, "posts": self.posts,
-                           "last_arrival": self.last_arrival, "win_start": self.win_start,
-                           "win_count": self.win_count})
-
-
-def _us(ts) -> int | None:
-    if ts is None or pd.isna(ts):
-        return None
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def _ts(us: int | None):
-    return None if us is None else pd.Timestamp(us * 1000, unit="ns")
-
-
-def _empty_row() -> dict:
-    return {f.name: None for f in OUT.fields}
-
-
-_INT_COLS = {f.name for f in OUT.fields if isinstance(f.dataType, T.LongType)}
-
-
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    """Build the output column by column so 64-bit ids stay exact next to nulls (no float detour)."""
-    cols = {}
-    for f in OUT.fields:
-        values = [r[f.name] for r in rows]
-        if f.name in _INT_COLS:
-            cols[f.name] = pd.array([None if v is None else int(v) for v in values], dtype="Int64")
-        else:
-            cols[f.name] = pd.Series(values, dtype="object") if values else pd.Series([], dtype="object")
-    return pd.DataFrame(cols)
-
-
-class SiteProcessor:
-    """The per-site step; parameters mirror the batch operators' defaults."""
-
-    def __init__(self, lateness_s: int = 6 * 3600, silence_s: int = 3600, window_s: int = 60, delta: int = 2,
-                 hot: float = 25, cold: float = 20, humid: float = 45, low: float = 20, high: float = 60,
-                 limit: float = 30, dedup_horizon_s: int = 24 * 3600):
-        self.lateness = lateness_s * US
-        self.silence = silence_s * US
-        self.window = window_s * US
-        self.delta = delta
-        self.low, self.high, self.limit = low, high, limit
-        self.horizon = dedup_horizon_s * US
-
-    def _alert(self, site, kind, channel, at_us, value, ref=None) -> dict:
-        r = _empty_row()
-        r.update(kind="alert", site=site, alert_kind=kind, channel=channel, alert_time=_ts(at_us),
-                 value=None if value is None else float(value), ref=ref)
-        return r
-
-    def _close_window(self, st: SiteState, site: str, out: list) -> None:
-        if st.win_start is not None and st.win_count > self.delta:
-            out.append(self._alert(site, "presence_surge", "chat", st.win_start + self.window, st.win_count))
-        st.win_start, st.win_count = None, 0
-
-    def _release(self, st: SiteState, site: str, upto_us: float, out: list) -> None:
-        """Release held readings with ts < upto in reading order; close a surge window that upto has passed."""
-        self._release_ready(st, site, upto_us, out)
-        if st.win_start is not None and st.win_start + self.window <= upto_us:
-            # No reading of that window can still arrive.
-            self._close_window(st, site, out)
-
-    def _release_ready(self, st: SiteState, site: str, upto_us: float, out: list) -> None:
-        ready = [p for p in st.pending if p[4] < upto_us]
-        if not ready:
-            return
-        st.pending = [p for p in st.pending if p[4] >= upto_us]
-        st.held = {f"{p[2]}|{p[3]}": i for i, p in enumerate(st.pending) if p[3] is not None}
-        ready.sort(key=lambda p: (p[4], p[2], -1 if p[3] is None else 0, p[3] if p[3] is not None else 0, p[0]))
-        for p in ready:
-            rec = dict(zip(READING_COLS, p))
-            if rec["presence"]:
-                st.count += 1
-            w0 = rec["ts"] - rec["ts"] % self.window
-            if st.win_start is None or w0 != st.win_start:
-                self._close_window(st, site, out)
-                st.win_start, st.win_count = w0, 0
-            if rec["presence"]:
-                st.win_count += 1
-            row = _empty_row()
-            row.update(rec)
-            row.update(kind="reading", ts=_ts(rec["ts"]), received_at=_ts(rec["received_at"]), presences=st.count)
-            out.append(row)
-            t, h = rec["temperature"], rec["humidity"]
-            if t is not None and t > self.limit:
-                out.append(self._alert(site, "critical_temperature", "email", rec["ts"], t, rec["post_id"]))
-            if h is not None and (h < self.low or h > self.high):
-                out.append(self._alert(site, "humidity", "chat", rec["ts"], h, rec["post_id"]))
-            if rec["seq"] is not None:
-                st.seen[f"{rec['device_id']}|{rec['seq']}"] = rec["received_at"]
-
-    def __call__(self, key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        site = key[0]
-        st = SiteState(state.get[0] if state.exists else None)
-        out: list[dict] = []
-        watermark = state.getCurrentWatermarkMs() * 1000
-        as_of = None
-        if state.hasTimedOut:
-            # Quiet site: release what the watermark has cleared and report the silence so far.
-            self._release(st, site, watermark - self.lateness, out)
-            if st.last_arrival is not None and watermark - st.last_arrival > self.silence:
-                out.append(self._alert(site, "deadman", "email", st.last_arrival + self.silence,
-                                       (watermark - st.last_arrival) / (60 * US)))
-        else:
-            batch = pd.concat(list(pdfs), ignore_index=True)
-            marker = batch["device_id"] == END_MARKER
-            for payload in batch.loc[marker, "payload"]:
-                as_of = _us(pd.Timestamp(json.loads(payload)["as_of"]))
-            batch = batch[~marker].sort_values(["received_at", "post_id"], kind="stable")
-            for rec in batch.to_dict("records"):
-                pid = str(int(rec["post_id"]))
-                if pid in st.posts:
-                    continue  # a replayed post
-                st.posts[pid] = _us(rec["received_at"])
-                if rec["error"] is not None and not pd.isna(rec["error"]):
-                    row = _empty_row()
-                    row.update(kind="reject", post_id=rec["post_id"], site=site, device_id=rec["device_id"],
-                               seq=None if pd.isna(rec["seq"]) else int(rec["seq"]), ts=rec["ts"],
-                               received_at=rec["received_at"], error=rec["error"])
-                    out.append(row)
-                    continue
-                seq = None if pd.isna(rec["seq"]) else int(rec["seq"])
-                item = [int(rec["post_id"]), site, rec["device_id"], seq, _us(rec["ts"]), _us(rec["received_at"]),
-                        *[None if pd.isna(rec[m]) else float(rec[m]) for m in S.MEASURES], bool(rec["presence"])]
-                if seq is not None:
-                    k = f"{rec['device_id']}|{seq}"
-                    if k in st.seen:
-                        continue
-                    if k in st.held:
-                        i = st.held[k]
-                        held = st.pending[i]
-                        if (item[5], item[0]) < (held[5], held[0]):
-                            st.pending[i] = item
-                        continue
-                    st.held[k] = len(st.pending)
-                arrival = item[5]
-                if st.last_arrival is not None and arrival - st.last_arrival > self.silence:
-                    out.append(self._alert(site, "deadman", "email", st.last_arrival + self.silence,
-                                           (arrival - st.last_arrival) / (60 * US)))
-                st.last_arrival = arrival if st.last_arrival is None else max(st.last_arrival, arrival)
-                st.pending.append(item)
-            if as_of is not None:
-                self._release(st, site, float("inf"), out)
-                self._close_window(st, site, out)
-                if st.last_arrival is not None and as_of - st.last_arrival > self.silence:
-                    out.append(self._alert(site, "deadman", "email", st.last_arrival + self.silence,
-                                           (as_of - st.last_arrival) / (60 * US)))
-                st.last_arrival = None
-            else:
-                self._release(st, site, watermark - self.lateness, out)
-        cutoff = watermark - self.horizon
-        st.seen = {k: v for k, v in st.seen.items() if v >= cutoff}
-        st.posts = {k: v for k, v in st.posts.items() if v >= cutoff}
-        state.update((st.blob(),))
-        wake = []
-        if st.pending:
-            wake.append(min(p[4] for p in st.pending) + self.lateness)
-        if st.last_arrival is not None:
-            wake.append(st.last_arrival + self.silence)
-        if wake:
-            state.setTimeoutTimestamp(max(int(min(wake) // 1000) + 1, state.getCurrentWatermarkMs() + 1))
-        yield _frame(out)
-
-
-def end_markers(posts: DataFrame, as_of_col: str = "as_of") -> DataFrame:
-    """One end-of-input row per site, carrying the replay's last arrival time."""
-    last = posts.agg(F.max("received_at").alias(as_of_col))
-    sites = posts.select("site").distinct()
-    j = sites.withColumn("_k", F.lit(1)).join(F.broadcast(last.withColumn("_k", F.lit(1))), "_k")
-    payload = F.to_json(F.struct(F.date_format(F.col(as_of_col), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("as_of")))
-    # A non-null post id keeps the column integral on its way into pandas (nulls would turn it into floats).
-    return j.select(F.lit(-1).cast("bigint").alias("post_id"), "site", F.lit(END_MARKER).alias("device_id"),
-                    F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("timestamp").alias("sampled_at"),
-                    F.lit(END_TIME).cast("timestamp").alias("received_at"), payload.alias("payload"))
-
-
-def sensor_stream(posts: DataFrame, processor: SiteProcessor | None = None) -> DataFrame:
-    """Streaming posts to the unified output rows of the per-site state step."""
-    processor = processor or SiteProcessor()
-    ship_package(posts.sparkSession)
-    marker = F.col("device_id") == F.lit(END_MARKER)
-    parsed = S.parse_payloads(posts.filter(~marker), dedup=False)
-    markers = posts.filter(marker).select(
-        "post_id", "site", "device_id", "seq", F.col("received_at").alias("ts"), "received_at",
-        *[F.lit(None).cast("double").alias(m) for m in S.MEASURES], F.lit(False).alias("presence"),
-        F.lit(None).cast("string").alias("error"), "payload")
-    rows = parsed.withColumn("payload", F.lit(None).cast("string")).unionByName(markers)
-    rows = rows.withWatermark("received_at", "0 seconds")
-    return rows.groupBy("site").applyInPandasWithState(processor, OUT, STATE, "append",
-                                                        GroupStateTimeout.EventTimeTimeout)
+from rivulet.streaming.sinks import BatchFolderSink, fan_out, read_batches
 
+CHANNELS = ("email", "chat")
 
-def sinks(out: str):
-    """Idempotent outputs of the sensor stream under ``out``."""
-    def readings(df):
-        return df.filter(F.col("kind") == "reading").select(*READING_COLS, "presences")
 
-    def points(df):
-        return S.sensor_points(readings(df)).select("line")
+def _schema(**columns: str) -> T.StructType:
+    schema = T.StructType()
+    for name, kind in columns.items():
+        schema.add(name, kind)
+    return schema
+
+
+READINGS = _schema(post_id="long", site="string", device_id="string", seq="long", ts="timestamp",
+                   received_at="timestamp", temperature="double", pressure="double", humidity="double",
+                   presence="boolean")
+COMMANDS = _schema(post_id="long", site="string", ts="timestamp", command="string", rule="integer",
+                   correction="boolean")
+ALERT_COLUMNS = ["site", "kind", "channel", "alert_time", "value", "ref", "correction"]
+ALERTS = _schema(site="string", kind="string", channel="string", alert_time="timestamp", value="double", ref="long",
+                 correction="boolean", batch_id="long")
+CLOCK = _schema(as_of="timestamp", batch_id="long")
+
+
+def sensor_stream(posts: DataFrame) -> DataFrame:
+    """Streaming posts to one row per reading or rejected post whenever it is new or gets an earlier post.
+
+    Run it in update mode and pass each batch through ``changes``.
+    """
+    parsed = S.parse_payloads(posts, dedup=False).withColumn("taken", F.current_timestamp())
+    own = F.when(F.col("seq").isNull() | F.col("error").isNotNull(), F.col("post_id"))
+    earliest = F.struct("received_at", "post_id", "taken", "site", "ts", *S.MEASURES, "presence", "error")
+    return (parsed.groupBy("device_id", "seq", own.alias("own"))
+            .agg(F.min(earliest).alias("post"), F.min("taken").alias("first"), F.max("taken").alias("last")))
+
+
+def changes(batch: DataFrame) -> DataFrame:
+    """The rows of a micro-batch whose earliest post arrived in it; ``correction`` if an earlier batch had another."""
+    return (batch.where(F.col("post.taken") == F.col("last"))
+            .select("device_id", "seq", "post.*", (F.col("first") < F.col("last")).alias("correction")))
+
+
+def _accepted(rows: DataFrame) -> DataFrame:
+    return rows.where("error IS NULL").select(*READINGS.fieldNames(), "correction")
+
 
-    def commands(df):
-        return S.actuator_commands(readings(df))
+def _commands(rows: DataFrame) -> DataFrame:
+    readings = _accepted(rows)
+    flags = readings.select("post_id", "correction")
+    return S.actuator_commands(readings).join(flags, "post_id").select(*COMMANDS.fieldNames())
 
-    def rejects(df):
-        return df.filter(F.col("kind") == "reject").select("post_id", "site", "device_id", "seq", "ts",
-                                                            "received_at", "error")
 
-    def alerts(channel):
-        def pick(df):
-            return df.filter((F.col("kind") == "alert") & (F.col("channel") == channel)).select(
-                "site", F.col("alert_kind").alias("kind"), "channel", "alert_time", "value", "ref")
-        return pick
+class AlertSink:
+    """Finds the alerts that a micro-batch of readings gives rise to and writes them by channel.
 
-    return fan_out(BatchFolderSink(f"{out}/readings", readings),
-                   BatchFolderSink(f"{out}/points", points, fmt="text"),
-                   BatchFolderSink(f"{out}/commands", commands),
-                   BatchFolderSink(f"{out}/quarantine", rejects),
-                   BatchFolderSink(f"{out}/alerts_email", alerts("email")),
-                   BatchFolderSink(f"{out}/alerts_chat", alerts("chat")))
+    Silences are looked for from an hour before the batch on, or before the
+    latest arrival known until then if that is earlier, because time passing
+    also makes other sites overdue. ``clock`` keeps that latest arrival.
+    """
+
+    def __init__(self, out: str, silence_seconds: int = 3600):
+        self.out = out
+        self.silence = silence_seconds
+
+    def _sent(self, spark: SparkSession, channel: str, batch_id: int) -> DataFrame:
+        return read_batches(spark, f"{self.out}/alerts_{channel}", ALERTS).where(
+            F.col("batch_id") < batch_id)
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        new = _accepted(rows)
+        span = new.agg(F.min("received_at").alias("start"), F.max("received_at").alias("end"),
+                       F.min("ts").alias("first"), F.max("ts").alias("last")).first()
+        if span.start is None:
+            return
+        spark = rows.sparkSession
+        clock = (read_batches(spark, f"{self.out}/clock", CLOCK)
+                 .where(F.col("batch_id") < batch_id).agg(F.max("as_of")).first()[0])
+        stored = read_batches(spark, f"{self.out}/readings", READINGS)
+        key = ["site", "kind", "alert_time"]
+
+        since = min(span.start, clock or span.start) - timedelta(seconds=self.silence)
+        recent = S.accepted_readings(stored.where(F.col("received_at") >= F.lit(since)))
+        silences = S.deadman_table(recent, self.silence).join(
+            self._sent(spark, "email", batch_id).where("kind = 'deadman'").select(key), key, "left_anti")
+
+        minute = F.date_trunc("minute", "ts")
+        busy = new.where("presence").select("site", minute.alias("minute")).distinct()
+        around = stored.where(F.col("ts").between(F.lit(span.first - timedelta(minutes=1)),
+                                                  F.lit(span.last + timedelta(minutes=1))))
+        counted = (S.accepted_readings(around).withColumn("minute", minute)
+                   .join(busy, ["site", "minute"], "left_semi"))
+        before = (self._sent(spark, "chat", batch_id).where("kind = 'presence_surge'")
+                  .select(*key, F.lit(True).alias("known")).distinct())
+        surges = S.surge_table(counted).join(before, key, "left")
+
+        limits = S.limit_table(new).join(new.select(F.col("post_id").alias("ref"), "correction"), "ref")
+        found = (limits.select(ALERT_COLUMNS)
+                 .unionByName(silences.withColumn("correction", F.lit(False)).select(ALERT_COLUMNS))
+                 .unionByName(surges.withColumn("correction", F.col("known").isNotNull()).select(ALERT_COLUMNS)))
+        fan_out(*[BatchFolderSink(f"{self.out}/alerts_{c}", lambda df, c=c: df.where(F.col("channel") == c))
+                  for c in CHANNELS])(found, batch_id)
+        end = max(span.end, clock or span.end)
+        BatchFolderSink(f"{self.out}/clock")(spark.range(1).select(F.lit(end).alias("as_of")), batch_id)
+
+
+def sinks(out: str):
+    """Outputs of the sensor stream under ``out``; a repeated micro-batch replaces its first attempt."""
+    write = fan_out(
+        BatchFolderSink(f"{out}/readings", lambda df: _accepted(df).drop("correction")),
+        BatchFolderSink(f"{out}/points", lambda df: S.sensor_points(_accepted(df)).select("line"), fmt="text"),
+        BatchFolderSink(f"{out}/commands", _commands),
+        BatchFolderSink(f"{out}/quarantine", lambda df: df.where("error IS NOT NULL").select(
+            "post_id", "site", "device_id", "seq", "ts", "received_at", "error")),
+        AlertSink(out))
+    return lambda batch, batch_id: write(changes(batch), batch_id)
 
 
 def start_sensor_stream(posts: DataFrame, out: str, checkpoint: str, trigger: str = "3 seconds",
-                        available_now: bool = False, processor: SiteProcessor | None = None):
-    writer = (sensor_stream(posts, processor).writeStream.foreachBatch(sinks(out))
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+                        available_now: bool = False):
+    writer = (sensor_stream(posts).writeStream.foreachBatch(sinks(out))
+              .option("checkpointLocation", checkpoint).outputMode("update"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
+
+
+def _current(spark: SparkSession, out: str) -> DataFrame:
+    return S.accepted_readings(read_batches(spark, f"{out}/readings", READINGS))
+
+
+def read_readings(spark: SparkSession, out: str) -> DataFrame:
+    """All readings that a sensor stream has stored, with the running presence count of their site."""
+    return S.stored_readings(_current(spark, out))
+
+
+def read_commands(spark: SparkSession, out: str) -> DataFrame:
+    """The commands sent, each under the earliest post of its reading."""
+    rows = read_batches(spark, f"{out}/commands", COMMANDS).drop("correction")
+    return rows.join(_current(spark, out).select("post_id"), "post_id", "left_semi")
+
+
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts sent by email and chat, each once and as last corrected."""
+    email, chat = (read_batches(spark, f"{out}/alerts_{c}", ALERTS) for c in CHANNELS)
+    latest = Window.partitionBy("site", "kind", "alert_time", "ref").orderBy(F.desc("batch_id"))
+    rows = email.unionByName(chat).withColumn("_rn", F.row_number().over(latest)).where("_rn = 1")
+    posts = _current(spark, out).select(F.col("post_id").alias("ref"))
+    return (rows.where("ref IS NULL").unionByName(rows.where("ref IS NOT NULL").join(posts, "ref", "left_semi"))
+            .drop("_rn", "batch_id", "correction"))

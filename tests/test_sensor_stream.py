@@ -1,12 +1,26 @@
+import datetime
+
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
 from rivulet.operators import sensors as S
 from rivulet.plans import sensors as P
+from rivulet.sources.streams import file_stream
 from rivulet.sources.tables import SCHEMAS, read_table
 from rivulet.streaming import sensors as SS
 
 
+def drain(spark, folder):
+    stream = file_stream(spark, f"{folder}/posts", SCHEMAS["sensor_posts"], max_files_per_trigger=1)
+    SS.start_sensor_stream(stream, f"{folder}/out", f"{folder}/checkpoint", available_now=True).awaitTermination()
+    return f"{folder}/out"
+
+
+def rows(df, *columns):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=repr)
+
+
 def test_replay_equals_batch(spark, root, duck):
     assert_same(P.sensor_ingest_stream(spark, root), duck, P.SENSOR_INGEST_STREAM_SQL)
 
@@ -15,41 +29,68 @@ def test_alert_replay_against_sql(spark, root, duck):
     assert_same(P.pharmacy_alert_stream(spark, root), duck, P.PHARMACY_ALERT_STREAM_SQL)
 
 
-def test_many_batches_and_restart(spark, root, tmp_path):
+def test_commands_of_a_replay_against_sql(spark, root, duck):
+    assert_same(P.sensor_commands_stream(spark, root), duck, P.SENSOR_COMMANDS_STREAM_SQL)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (0, 2, 3, 1)])
+def test_every_order_of_slices_with_restarts(spark, small_root, tmp_path, order):
+    posts = read_table(spark, small_root, "sensor_posts")
+    edges = posts.select(F.percentile_approx(F.unix_micros("received_at"), [0.25, 0.5, 0.75])).first()[0]
+    part = sum((F.unix_micros("received_at") > e).cast("int") for e in edges)
+    for n in order:
+        # Each slice is a file of its own; the stream stops after it and goes on from its checkpoint.
+        posts.where(part == n).coalesce(1).write.mode("append").parquet(str(tmp_path / "posts"))
+        out = drain(spark, tmp_path)
+    columns = ["post_id", "ts", "presences"]
+    assert rows(SS.read_readings(spark, out), *columns) == rows(P.stored_readings(spark, small_root), *columns)
+    columns = ["post_id", "site", "ts", "command", "rule"]
+    assert rows(SS.read_commands(spark, out), *columns) == rows(P.actuator_commands(spark, small_root), *columns)
+    columns = ["site", "kind", "channel", "alert_time", "value", "ref"]
+    got, want = rows(SS.read_alerts(spark, out), *columns), rows(P.alert_table(spark, small_root), *columns)
+    if order == (0, 1, 2, 3):
+        assert got == want
+    else:  # a slice that was missing looked like a silence at the time; all else is the same
+        assert set(want) <= set(got)
+        assert {a[1] for a in set(got) - set(want)} <= {"deadman"}
+
+
+def post(spark, tmp_path, *items):
+    """Made-up posts: (post_id, site, seq, minute of arrival)."""
+    start = datetime.datetime(2025, 6, 2, tzinfo=datetime.timezone.utc)
+    made = [(i, site, f"board-{site}", seq, None, start + datetime.timedelta(minutes=minute),
+             '{"temperature": 26, "pressure": 1000, "humidity": 40, "presence": "True"}')
+            for i, site, seq, minute in items]
+    spark.createDataFrame(made, SCHEMAS["sensor_posts"]).coalesce(1).write.mode("append").parquet(
+        str(tmp_path / "posts"))
+    return drain(spark, tmp_path)
+
+
+def test_one_email_for_a_long_silence(spark, tmp_path):
+    post(spark, tmp_path, (1, "quiet", 1, 0), (2, "busy", 1, 0))
+    for n in range(1, 6):
+        out = post(spark, tmp_path, (10 + n, "busy", 1 + n, 40 * n))
+    out = post(spark, tmp_path, (99, "quiet", 2, 230))
+    mails = spark.read.parquet(f"{out}/alerts_email").where("kind = 'deadman'").collect()
+    assert [(m.site, m.alert_time.hour, m.value, m.correction) for m in mails] == [("quiet", 1, 60.0, False)]
+
+
+def test_a_retry_sends_nothing_again(spark, tmp_path):
+    post(spark, tmp_path, (1, "a", 7, 10))
+    out = post(spark, tmp_path, (1, "a", 7, 10), (2, "a", 7, 3000))
+    assert rows(spark.read.parquet(f"{out}/commands"), "post_id", "command") == [(1, "P"), (1, "T")]
+    # A post that had been delayed on its way turns out to be the reading's first.
+    out = post(spark, tmp_path, (3, "a", 7, 5))
+    sent = spark.read.parquet(f"{out}/commands").where("not correction")
+    assert rows(sent, "post_id", "command") == [(1, "P"), (1, "T")]
+    assert rows(SS.read_commands(spark, out), "post_id", "command") == [(3, "P"), (3, "T")]
+    assert rows(SS.read_readings(spark, out), "post_id", "presences") == [(3, 1)]
+
+
+def test_rejected_posts_are_quarantined_once(spark, root, tmp_path):
     posts = read_table(spark, root, "sensor_posts")
-    src = tmp_path / "src"
-    # Arrival-ordered slices, each a file: the stream sees them as separate micro-batches.
-    bounds = posts.select(F.percentile_approx(F.unix_micros("received_at"), [0.25, 0.5, 0.75]).alias("q")).first().q
-    edges = [None, *bounds, None]
-    for n, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
-        part = posts
-        if lo is not None:
-            part = part.filter(F.unix_micros("received_at") > lo)
-        if hi is not None:
-            part = part.filter(F.unix_micros("received_at") <= hi)
-        part.orderBy("received_at").coalesce(1).write.parquet(str(src / f"slice={n}"))
-    kept = S.accepted_readings(S.parse_payloads(posts))
-    (tmp_path / "markers").mkdir()
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    schema = SCHEMAS["sensor_posts"]
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
-              .parquet(str(src))
-              .unionByName(spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-                           .parquet(str(tmp_path / "markers"))))
-    q = SS.start_sensor_stream(stream, out, ck, available_now=True)
-    q.awaitTermination()
-    # Restart from the checkpoint after the end-of-input markers land.
-    SS.end_markers(kept.select("site", "received_at")).write.parquet(str(tmp_path / "markers" / "end"))
-    q = SS.start_sensor_stream(stream, out, ck, available_now=True)
-    q.awaitTermination()
-    got = spark.read.parquet(out + "/readings").select("post_id", "presences").dropDuplicates(["post_id"])
-    want = P.stored_readings(spark, root).select("post_id", "presences")
-    a = sorted(tuple(r) for r in got.collect())
-    b = sorted(tuple(r) for r in want.collect())
-    assert a == b
-    cols = ["site", "kind", "channel", "alert_time", "value", "ref"]
-
-    def norm(df):
-        return sorted((r.site, r.kind, r.channel, r.alert_time, round(r.value, 6), r.ref)
-                      for r in df.select(*cols).collect())
-    assert norm(P.read_alerts(spark, out)) == norm(P.alert_table(spark, root))
+    for _ in range(2):
+        posts.coalesce(1).write.mode("append").parquet(str(tmp_path / "posts"))
+    out = drain(spark, tmp_path)
+    want = S.parse_payloads(posts).where("error IS NOT NULL")
+    assert rows(spark.read.parquet(f"{out}/quarantine"), "post_id", "error") == rows(want, "post_id", "error")
