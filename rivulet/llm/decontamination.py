@@ -102,6 +102,6 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 13, sh
             "n_words",
             n_hit.alias("n_hit"),
             F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-            ((n_hit > 0) & (n_hit >= F.lit(share) * F.col("n_words"))).alias("contaminated"),
+            ((n_hit > 0) & (F.try_divide(n_hit, F.col("n_words")) >= F.lit(share))).alias("contaminated"),
         )
     )

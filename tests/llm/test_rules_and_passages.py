@@ -23,6 +23,13 @@ def test_contamination_matches_plain_search(spark, table, odd_texts):
     assert got == contamination(dict(enumerate(texts)), items)
 
 
+def test_exactly_a_twentieth_is_contaminated(spark, table):
+    item = "one two three four five six seven"
+    texts = [item + " other" * (20 * 7 - 7), item + " other" * (20 * 7 - 6)]
+    root = table(texts, benchmark=([(1, item)], "item_id long, text string"))
+    assert by_id(queries.contaminated_documents(spark, root), "n_words", "n_hit", "contaminated") == {0: (140, 7, True), 1: (141, 7, False)}
+
+
 def test_contamination_without_items(spark, table):
     root = table(["some words here"], benchmark=([], "item_id long, text string"))
     assert by_id(queries.contaminated_documents(spark, root), "n_words", "n_hit", "contaminated") == {0: (3, 0, False)}
