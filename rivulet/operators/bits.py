@@ -18,7 +18,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.bits import limb_bit, pack_limbs, rotate_left, unpack_limbs
+from rivulet.functions.bits import hamming, limb_bit, pack_limbs, rotate_left, unpack_limbs
 from rivulet.operators.general import drop_copies
 
 WIDTH = 96
@@ -130,9 +130,31 @@ def majority_vote(ones: DataFrame, best: DataFrame, width: int = WIDTH) -> DataF
 def recovery_error(estimates: DataFrame, secrets: DataFrame) -> DataFrame:
     """Wrong bits of each estimate against the true secret (chance is half the width)."""
     joined = estimates.join(_targets(secrets), ["tag_id", "target"])
-    wrong = F.aggregate(F.arrays_zip(F.col("estimate").alias("e"), F.col("secret").alias("s")), F.lit(0),
-                        lambda acc, p: acc + F.when(p["e"] != p["s"], 1).otherwise(0))
-    return joined.select("tag_id", "target", "votes", "estimate", wrong.cast("int").alias("wrong_bits"))
+    wrong = hamming(F.col("estimate"), F.col("secret"))
+    return joined.select("tag_id", "target", "votes", "estimate", wrong.alias("wrong_bits"))
+
+
+def leakage_curve(sessions: DataFrame, best: DataFrame, secrets: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Wrong bits of the majority vote after each further session of a tag, in order of capture.
+
+    A session's votes are summed over the chosen combinations first; running
+    sums per tag and secret then give the vote after every session.
+    """
+    captured = drop_copies(sessions, ["session_id"]).select("session_id", "captured_at")
+    chosen = combination_limbs(sessions, width).join(best.select("tag_id", "target", "combo_no", "invert"),
+                                                     ["tag_id", "combo_no"])
+    ones = [F.sum(limb_bit(F.col("hi"), F.col("lo"), i).bitwiseXOR(F.col("invert").cast("long"))).alias(f"_p{i}")
+            for i in range(width)]
+    cast = chosen.groupBy("tag_id", "target", "session_id").agg(F.count(F.lit(1)).alias("_votes"), *ones)
+    so_far = (Window.partitionBy("tag_id", "target").orderBy("captured_at", "session_id")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    votes = cast.join(captured, "session_id").select(
+        "tag_id", "target", "session_id", F.count(F.lit(1)).over(so_far).alias("n"),
+        F.sum("_votes").over(so_far).alias("votes"),
+        F.array(*[F.sum(f"_p{i}").over(so_far) for i in range(width)]).alias("ones"))
+    estimate = F.transform("ones", lambda o: (o * 2 > F.col("votes")).cast("tinyint"))
+    return votes.join(_targets(secrets), ["tag_id", "target"]).select(
+        "tag_id", "target", "n", "session_id", "votes", hamming(estimate, F.col("secret")).alias("wrong_bits"))
 
 
 def rotated_messages(sessions: DataFrame, column: str = "msg_a", d: int = 1, width: int = WIDTH) -> DataFrame:

@@ -121,3 +121,11 @@ def linear_baseline(features: DataFrame, cols: Sequence[str] = RAW_FEATURES, lab
     out = pred.agg(F.count(F.lit(1)).alias("rows"),
                    F.sqrt(F.avg(F.pow(F.col(label) - F.col("prediction"), 2))).alias("rmse"))
     return model, out
+
+
+def linear_error(model, features: DataFrame, cols: Sequence[str] = RAW_FEATURES, label: str = TARGET) -> DataFrame:
+    """``squared_error`` of a fitted linear model on each row (null without a model)."""
+    if model is None:
+        return features.withColumn("squared_error", F.lit(None).cast("double"))
+    terms = [F.col(c) * F.lit(float(w)) for c, w in zip(cols, model.coefficients)]
+    return features.withColumn("squared_error", F.pow(sum(terms, F.lit(float(model.intercept))) - F.col(label), 2))

@@ -190,10 +190,11 @@ def _errors(net: Network, train: DataFrame, validation: DataFrame | None, label:
 
 def fit_mlp(train: DataFrame, validation: DataFrame | None, inputs: Sequence[str], label: str, key: str,
             hidden: Sequence[int] = (8, 8, 8), rate: float = 0.001, steps: int = 5000, batch_size: int = 30,
-            clip: float = 5.0, periods: int = 10, shards: int = 4, seed: int = 0):
+            clip: float = 5.0, periods: int = 10, shard_rows: int = 200_000, seed: int = 0):
     """Train by parameter averaging; returns (network, learning curve DataFrame).
 
-    The curve has one row per period: ``period``, ``steps`` done so far and
+    Shards hold about ``shard_rows`` rows each; there are four at least. The
+    curve has one row per period: ``period``, ``steps`` done so far and
     the train and validation RMSE in the label's units.
     """
     spark = train.sparkSession
@@ -203,13 +204,14 @@ def fit_mlp(train: DataFrame, validation: DataFrame | None, inputs: Sequence[str
     train = train.select(key, *inputs, label).persist()
     if validation is not None:
         validation = validation.select(key, *inputs, label).persist()
-    stats = train.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(inputs)],
+    stats = train.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(inputs)],
                       *[F.stddev_samp(c).alias(f"s_{i}") for i, c in enumerate(inputs)],
                       F.avg(label).alias("tm"), F.stddev_samp(label).alias("ts")).first()
     net = init_network(inputs, hidden, seed,
                        [stats[f"m_{i}"] or 0.0 for i in range(len(inputs))],
                        [stats[f"s_{i}"] or 1.0 for i in range(len(inputs))],
                        stats["tm"] or 0.0, stats["ts"] or 1.0)
+    shards = max(4, -(-stats["n"] // shard_rows))
     shard_col = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), F.col(key)), F.lit(shards)).cast("int")
     data = train.select(key, *inputs, label).withColumn("_shard", shard_col).persist()
     per_period = max(1, steps // periods)
@@ -218,9 +220,8 @@ def fit_mlp(train: DataFrame, validation: DataFrame | None, inputs: Sequence[str
     for period in range(1, periods + 1):
         run = _shard_trainer(net, period, key, inputs, label, per_period, rate, batch_size, clip, seed)
         parts = data.groupBy("_shard").applyInPandas(run, "rows long, w array<double>").collect()
-        total = sum(p["rows"] for p in parts)
-        avg = sum(np.asarray(p["w"]) * p["rows"] for p in parts) / max(total, 1)
-        net = net.with_flat(avg)
+        if parts:
+            net = net.with_flat(np.average([p["w"] for p in parts], axis=0, weights=[p["rows"] for p in parts]))
         done += per_period
         curve.append((period, done, *_errors(net, train, validation, label)))
     data.unpersist()

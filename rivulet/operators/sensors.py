@@ -170,6 +170,30 @@ def presence_surge_alerts(readings: DataFrame, window: str = "1 minute", delta:
                     "presences"))
 
 
+def excursions(readings: DataFrame, warm: float = 25, cold: float = 20, humid: float = 60,
+               dry: float = 20) -> DataFrame:
+    """Spells in which a board measured beyond a bound, one row per spell and kind of breach.
+
+    A spell is a longest run of consecutive readings in breach; readings that
+    lack the measure neither extend nor end it. Readings of one spell share the
+    number of readings within bounds before them, which ``running_count`` finds
+    hour by hour, so a busy board is split over tasks.
+    """
+    t, h = F.col("temperature"), F.col("humidity")
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value"), inside.alias("inside"))
+                      for kind, value, inside in (("hot", t, t <= warm), ("cold", t, t >= cold),
+                                                  ("humid", h, h <= humid), ("dry", h, h >= dry))])
+    measured = (readings.select("post_id", "site", "device_id", "ts", F.inline(kinds)).where("value IS NOT NULL")
+                .withColumn("board", F.struct("site", "device_id", "kind")))
+    numbered = running_count(measured, "board", ["ts", "post_id"], "inside", "spell", F.date_trunc("hour", F.col("ts")))
+    worst = F.when(F.col("kind").isin("hot", "humid"), F.max("value")).otherwise(F.min("value"))
+    return (numbered.where("NOT inside").groupBy("site", "device_id", "kind", "spell")
+            .agg(F.min(F.struct("ts", "post_id")).alias("first"), F.max("ts").alias("ended_at"),
+                 F.count(F.lit(1)).alias("readings"), worst.alias("worst"))
+            .select(F.col("first.post_id").alias("first_post_id"), "kind", "site", "device_id",
+                    F.col("first.ts").alias("started_at"), "ended_at", "readings", "worst"))
+
+
 def deadman_table(readings: DataFrame, silence_seconds: int = 3600, as_of: Column | None = None) -> DataFrame:
     """Silences as email alerts; ``value`` is the minutes of silence when the alert is due."""
     return deadman_alerts(readings, silence_seconds, as_of).select(
@@ -218,7 +242,10 @@ def sensor_points(stored: DataFrame) -> DataFrame:
 
 def encode_reading(temperature: Column, pressure_pa: Column, humidity: Column, motion: Column,
                    motion_threshold: float = 0.5) -> Column:
-    """The JSON a shop board posts: pressure in hPa and presence as 'True'/'False'."""
+    """The JSON a shop board posts: pressure in hPa and presence as 'True'/'False'.
+
+    A missing measure is written as null.
+    """
     presence = F.when(motion > F.lit(motion_threshold), F.lit("True")).otherwise(F.lit("False"))
     return F.to_json(F.struct(temperature.alias("temperature"), (pressure_pa / 100).alias("pressure"),
-                              humidity.alias("humidity"), presence.alias("presence")))
+                              humidity.alias("humidity"), presence.alias("presence")), {"ignoreNullFields": "false"})

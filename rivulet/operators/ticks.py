@@ -13,6 +13,10 @@ RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 RATE_MEASUREMENT = "cambios-divisas"
 
 
+# Name of each rate series in the time-series store, and the column that holds it.
+SERIES = {"omgtoeur": "omg_eur", "omgtousd": "omg_usd", "eurtousd": "eur_usd", "usdtoeur": "usd_eur"}
+
+
 def distinct_records(messages: DataFrame, key=RECORD_KEY) -> DataFrame:
     """Redelivered copies of a record count once."""
     return drop_copies(messages, key)
@@ -63,8 +67,7 @@ def accepted_rates(messages: DataFrame) -> DataFrame:
 
 def rate_points(rates: DataFrame) -> DataFrame:
     """One line-protocol point per tick with the four rate fields."""
-    fields = {"omgtoeur": F.col("omg_eur"), "omgtousd": F.col("omg_usd"),
-              "eurtousd": F.col("eur_usd"), "usdtoeur": F.col("usd_eur")}
+    fields = {name: F.col(column) for name, column in SERIES.items()}
     return rates.select(*RECORD_KEY, point_line(RATE_MEASUREMENT, fields, F.col("tick_ts")).alias("line"))
 
 
@@ -75,6 +78,22 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return df.groupBy(*keys).agg(best).select(*keys, "_w.*")
 
 
+def rate_series(rates: DataFrame, window: str = "1 hour") -> DataFrame:
+    """Keyed rates as the dashboard's four series: first, last, lowest, highest and mean rate per window.
+
+    Needs one row per poller and tick time; missing rates are left out.
+    """
+    named = F.array(*[F.struct(F.lit(name).alias("series"), F.col(column).alias("rate"))
+                      for name, column in SERIES.items()])
+    values = rates.select("poller", "tick_ts", F.inline(named)).where("rate IS NOT NULL")
+    return (values.groupBy("poller", "series", F.window("tick_ts", window).alias("w"))
+            .agg(F.count(F.lit(1)).alias("ticks"), F.min_by("rate", "tick_ts").alias("first"),
+                 F.max_by("rate", "tick_ts").alias("last"), F.min("rate").alias("low"), F.max("rate").alias("high"),
+                 F.avg("rate").alias("mean"))
+            .select("poller", "series", F.col("w.start").alias("window_start"), "ticks", "first", "last", "low",
+                    "high", "mean"))
+
+
 def rate_keyed_table(rates: DataFrame) -> DataFrame:
     """Rates keyed by (poller, tick_ts); the record with the greatest broker time wins."""
     latest = latest_per_key(rates.select("poller", "tick_ts", "omg_eur", "omg_usd", "eur_usd", "usd_eur",

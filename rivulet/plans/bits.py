@@ -36,6 +36,12 @@ def rfid_key_recovery(spark: SparkSession, root: str, k: int = 9) -> DataFrame:
     return B.recovery_error(estimates, secrets)
 
 
+def key_leakage_curve(spark: SparkSession, root: str, k: int = 9) -> DataFrame:
+    """How fast each tag's secrets leak as more of its sessions are captured."""
+    _, secrets, bias = _bias(spark, root)
+    return B.leakage_curve(read_table(spark, root, "tag_sessions"), B.best_combinations(bias, k), secrets)
+
+
 def rotated_messages(spark: SparkSession, root: str, column: str = "msg_a", d: int = 1) -> DataFrame:
     return B.rotated_messages(read_table(spark, root, "tag_sessions"), column, d)
 
@@ -102,6 +108,22 @@ SELECT e.tag_id, e.target, e.votes, e.estimate,
 FROM e JOIN t USING (tag_id, target)
 """
 
+KEY_LEAKAGE_CURVE_SQL = f"""
+WITH {_BEST_CTE},
+best AS (SELECT tag_id, target, combo_no, NOT (mean_distance < 48) AS invert FROM r WHERE rank <= 9),
+s AS (SELECT *, row_number() OVER (PARTITION BY tag_id ORDER BY captured_at, session_id) AS n FROM (
+        SELECT DISTINCT c.session_id, c.tag_id, o.captured_at FROM c JOIN tag_sessions o USING (session_id))),
+v AS (SELECT best.tag_id, best.target, s.n, c.session_id, pos, count(*) AS votes,
+             sum(CASE WHEN best.invert THEN 1 - c.bits[pos] ELSE c.bits[pos] END) AS ones
+      FROM c JOIN s USING (session_id) JOIN best ON c.tag_id = best.tag_id AND c.combo_no = best.combo_no,
+           range(1, 97) AS g(pos) GROUP BY ALL),
+a AS (SELECT tag_id, target, n, session_id, pos, sum(votes) OVER w AS votes, sum(ones) OVER w AS ones FROM v
+      WINDOW w AS (PARTITION BY tag_id, target, pos ORDER BY n))
+SELECT a.tag_id, a.target, n, session_id, CAST(max(votes) AS BIGINT) AS votes,
+       CAST(count(*) FILTER (WHERE (2 * ones > votes) <> (t.secret[pos] = 1)) AS INTEGER) AS wrong_bits
+FROM a JOIN t USING (tag_id, target) GROUP BY a.tag_id, a.target, n, session_id
+"""
+
 BEST_COMBINATIONS_SQL = f"""
 WITH c AS ({XOR_COMBINATIONS_SQL}),
 t AS (SELECT tag_id, 'k1' AS target, k1 AS secret FROM tag_secrets

@@ -57,13 +57,31 @@ def _train_validation(spark: SparkSession, root: str, seed: int = 0):
     return joined.filter(F.col("part") == "train"), joined.filter(F.col("part") == "validation")
 
 
-def housing_mlp_regression(spark: SparkSession, root: str, steps: int = 5000, rate: float = 0.001) -> DataFrame:
+def housing_mlp_regression(spark: SparkSession, root: str, steps: int = 5000, rate: float = 0.03) -> DataFrame:
     """Learning curve of the 8-8-8 ReLU network: train and validation RMSE per tenth of training."""
     train, validation = _train_validation(spark, root)
     _, curve = mlp.fit_mlp(train, validation, H.FEATURES, H.TARGET, "block_id", rate=rate, steps=steps)
     return curve
 
 
+def housing_learning_curve(spark: SparkSession, root: str, steps: int = 5000, rate: float = 0.03,
+                           seed: int = 0) -> DataFrame:
+    """The regressor's learning curve next to the error of a linear regression fitted to the same rows.
+
+    A block's part depends on its id alone, so it stays where it is as blocks are added.
+    """
+    rows = H.complete_rows(_features(spark, root), H.FEATURES + [H.TARGET])
+    in_train = F.pmod(F.xxhash64(F.lit(seed), F.col("block_id")), F.lit(17)) < 12
+    train, validation = rows.where(in_train), rows.where(~in_train)
+    _, curve = mlp.fit_mlp(train, validation, H.FEATURES, H.TARGET, "block_id", rate=rate, steps=steps, seed=seed)
+    model, _ = H.linear_baseline(train)
+    size = F.count(F.lit(1))
+    figures = (train.count(), *H.linear_error(model, validation).agg(size, F.sqrt(F.avg("squared_error"))).first())
+    return curve.select("period", F.lit(figures[0]).cast("long").alias("train_rows"),
+                        F.lit(figures[1]).cast("long").alias("validation_rows"), "train_rmse", "validation_rmse",
+                        F.lit(figures[2]).cast("double").alias("baseline_rmse"))
+
+
 SCORING_SEED = 0
 SCORING_TARGET = (200.0, 100.0)  # target mean and deviation (thousands of dollars) the fixed network maps to
 

@@ -69,6 +69,15 @@ def rate_keyed_upsert(spark: SparkSession, root: str, out: str | None = None) ->
     return ticks.rate_keyed_table(rows)
 
 
+def exchange_rate_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly rate series of the dashboard.
+
+    The stream keeps the keyed rate table; the series are read from it, so late
+    ticks and rewritten ones count as they should.
+    """
+    return ticks.rate_series(rate_keyed_upsert(spark, root))
+
+
 # --- SQL statements of the same results (DuckDB dialect) ---
 
 _DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -131,3 +140,15 @@ SELECT poller, tick_ts, omg_eur, omg_usd, eur_usd, usd_eur, kafka_ts AS written_
   SELECT *, row_number() OVER (PARTITION BY poller, tick_ts ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) AS rn
   FROM r) WHERE rn = 1
 """
+
+EXCHANGE_RATE_DASHBOARD_SQL = f"""
+WITH k AS ({RATE_KEYED_UPSERT_SQL}),
+v AS (SELECT poller, tick_ts, 'omgtoeur' AS series, omg_eur AS rate FROM k
+      UNION ALL SELECT poller, tick_ts, 'omgtousd', omg_usd FROM k
+      UNION ALL SELECT poller, tick_ts, 'eurtousd', eur_usd FROM k
+      UNION ALL SELECT poller, tick_ts, 'usdtoeur', usd_eur FROM k)
+SELECT poller, series, time_bucket(INTERVAL 1 HOUR, tick_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       count(*) AS ticks, arg_min(rate, tick_ts) AS first, arg_max(rate, tick_ts) AS last, min(rate) AS low,
+       max(rate) AS high, avg(rate) AS mean
+FROM v WHERE rate IS NOT NULL GROUP BY ALL
+"""

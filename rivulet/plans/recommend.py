@@ -66,7 +66,7 @@ def recommend_from_neighbours(spark: SparkSession, root: str, n: int = 80, exclu
 
 def precision_recall_curve(spark: SparkSession, root: str, n: int = 80) -> DataFrame:
     train, held = R.time_split(liked(spark, root), RATING_CUTOFF)
-    recs = N.recommend(train, N.cosine_neighbours(train, 20), n, exclude_liked=True)
+    recs = N.recommend(train, N.cosine_neighbours(train, 20), n, exclude_liked=True, users=held)
     return N.precision_recall(recs, held)
 
 

@@ -58,6 +58,11 @@ def sensor_quarantine(spark: SparkSession, root: str) -> DataFrame:
                                                                       "error")
 
 
+def storeroom_excursions(spark: SparkSession, root: str) -> DataFrame:
+    """When each storeroom board was too hot, cold, humid or dry, for how long and how badly."""
+    return S.excursions(S.accepted_readings(_parsed(spark, root)))
+
+
 def sensor_line_protocol(spark: SparkSession, root: str) -> DataFrame:
     return S.sensor_points(readings(spark, root))
 
@@ -143,6 +148,22 @@ FROM w GROUP BY site, window_start HAVING count(*) FILTER (WHERE presence) > 2
 """
 
 
+STOREROOM_EXCURSIONS_SQL = f"""
+WITH r AS ({READINGS_SQL}),
+m AS (SELECT *, 'hot' AS kind, temperature AS value, temperature > 25 AS breach FROM r
+      UNION ALL SELECT *, 'cold', temperature, temperature < 20 FROM r
+      UNION ALL SELECT *, 'humid', humidity, humidity > 60 FROM r
+      UNION ALL SELECT *, 'dry', humidity, humidity < 20 FROM r),
+n AS (SELECT *, count(*) FILTER (WHERE NOT breach) OVER (PARTITION BY site, device_id, kind ORDER BY ts, post_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell
+      FROM m WHERE value IS NOT NULL)
+SELECT arg_min(post_id, (ts, post_id)) AS first_post_id, kind, site, device_id, min(ts) AS started_at,
+       max(ts) AS ended_at, count(*) AS readings,
+       CASE WHEN kind IN ('hot', 'humid') THEN max(value) ELSE min(value) END AS worst
+FROM n WHERE breach GROUP BY site, device_id, kind, spell
+"""
+
+
 # --- Streaming replays ---
 
 def _replay(spark: SparkSession, root: str) -> str:

@@ -47,8 +47,3 @@ def console_sink(stream: DataFrame, trigger: str = "5 seconds", rows: int = 20):
     """Print the first rows of each micro-batch (for watching a job by eye)."""
     return (stream.writeStream.format("console").option("numRows", rows).option("truncate", False)
             .trigger(processingTime=trigger).start())
-
-
-def read_libsvm(spark: SparkSession, path: str, num_features: int = 784) -> DataFrame:
-    """LIBSVM files as (label, features) with a declared vector size so train and test align."""
-    return spark.read.format("libsvm").option("numFeatures", num_features).load(path)

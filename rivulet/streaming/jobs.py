@@ -10,12 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators import ticks
-from rivulet.streaming.sinks import BatchFolderSink, fan_out
+from rivulet.streaming.sinks import BatchFolderSink, fan_out, read_batches
+
+
+ARCHIVE = (T.StructType().add("topic", "string").add("kafka_partition", "integer").add("kafka_offset", "long")
+           .add("kafka_ts", "timestamp").add("key", "string").add("value", "string").add("feed", "integer"))
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, trigger: str, available_now: bool, name: str | None = None
@@ -53,6 +58,25 @@ def start_exchange_rates(messages: DataFrame, out: str, checkpoint: str, trigger
     return _start(ticks.parse_ticks(messages), fn, checkpoint, trigger, available_now)
 
 
+def start_topic_archive(records: DataFrame, out: str, checkpoint: str, trigger: str = "1 minute",
+                        available_now: bool = False) -> StreamingQuery:
+    """Archive the records of any topics as they are, with key and value decoded from bytes.
+
+    ``feed`` numbers the feeds that records come from: of two records at the
+    same place of a topic, the one of the lower feed counts.
+    """
+    text = {name: F.col(name).cast("string") for name in ("key", "value")}
+    return start_keyed(records.withColumns(text), lambda df: df.select(ARCHIVE.fieldNames()), out, checkpoint,
+                       trigger, available_now)
+
+
+def read_topic_archive(spark: SparkSession, out: str) -> DataFrame:
+    """Every archived record once."""
+    rows = read_batches(spark, out, ARCHIVE)
+    first = F.min_by(F.struct("kafka_ts", "key", "value"), "feed").alias("record")
+    return rows.groupBy(*ticks.RECORD_KEY).agg(first).select(*ticks.RECORD_KEY, "record.*")
+
+
 def start_keyed(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
                 trigger: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
     """A stateless transform written to a keyed, replay-safe table under ``out``."""

@@ -67,3 +67,7 @@ def test_limbs_round_trip(spark):
     hi, lo = pack_limbs(df.b)
     back = df.select("b", unpack_limbs(hi, lo).alias("r")).collect()
     assert all(list(r.b) == list(r.r) for r in back)
+
+
+def test_leakage_curve_against_sql(spark, root, duck):
+    assert_same(P.key_leakage_curve(spark, root), duck, P.KEY_LEAKAGE_CURVE_SQL)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from rivulet.operators import digits as D
 from rivulet.plans import digits as P
+from rivulet.sources.libsvm import read_libsvm
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -58,3 +59,15 @@ def test_svm_quality_at_larger_scale(spark):
     assert acc >= 0.85
     n_test = valid.filter("split = 'test'").count()
     assert ovr.count() == n_test
+
+
+def test_libsvm_lines(spark, tmp_path):
+    # Made-up lines: two good ones, then a descending, an outside, a broken and an empty one.
+    (tmp_path / "a.txt").write_text("5 1:0.5 784:1\n3\n1 4:1 2:1\n1 785:1\n1 x\n\n")
+    valid, bad = read_libsvm(spark, str(tmp_path))
+    got = {r.label: r.features for r in valid.collect()}
+    assert set(got) == {5.0, 3.0} and all(len(v) == 784 for v in got.values())
+    assert (got[5.0][0], got[5.0][783], sum(got[5.0]), sum(got[3.0])) == (0.5, 1.0, 1.5, 0.0)
+    assert sorted((r.line, r.reason) for r in bad.collect()) == [
+        ("", "not_libsvm"), ("1 4:1 2:1", "indices_not_ascending"), ("1 785:1", "index_out_of_range"),
+        ("1 x", "not_libsvm")]

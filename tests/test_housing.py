@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
+from conftest import data_dir
 from rivulet.operators import housing as H
 from rivulet.operators import mlp
 from rivulet.plans import housing as P
@@ -122,3 +123,12 @@ def test_scoring_sql_matches_spark(spark, root, duck):
     got = P.mlp_scoring(spark, root)
     sql = f"SELECT block_id, {mlp.predict_sql(net)} AS predicted FROM ({P.HOUSING_FEATURES_SQL})"
     assert_same(got, duck, sql, digits=6)
+
+
+def test_learning_curve_comes_down_to_the_linear_error(spark):
+    curve = P.housing_learning_curve(spark, data_dir("sf0.1")).orderBy("period").collect()
+    complete = H.complete_rows(P.housing_features(spark, data_dir("sf0.1")), H.FEATURES + [H.TARGET]).count()
+    assert [r.period for r in curve] == list(range(1, 11))
+    assert all(r.train_rows + r.validation_rows == complete for r in curve)
+    assert curve[-1].train_rmse < curve[0].train_rmse
+    assert curve[-1].validation_rmse <= 1.01 * curve[-1].baseline_rmse

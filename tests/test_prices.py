@@ -1,9 +1,12 @@
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
 from rivulet.operators import ticks
 from rivulet.plans import prices as P
+from rivulet.streaming.jobs import read_topic_archive, start_topic_archive
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -92,3 +95,24 @@ def test_stream_replay_gives_same_table(spark, tmp_path, root):
 
 def test_tick_quarantine_against_sql(spark, root, duck):
     assert_same(P.tick_quarantine(spark, root), duck, P.TICK_QUARANTINE_SQL)
+
+
+def test_dashboard_against_sql(spark, root, duck):
+    assert_same(P.exchange_rate_dashboard(spark, root), duck, P.EXCHANGE_RATE_DASHBOARD_SQL)
+
+
+def test_archive_keeps_every_record_once(spark, tmp_path):
+    time = datetime.datetime(2025, 6, 2)
+    # Made-up records: a redelivery, a tombstone, an empty text and one place taken by both feeds.
+    made = [("a", 0, 0, time, b"k", " Ж ".encode(), 0), ("a", 0, 0, time, b"k", " Ж ".encode(), 0),
+            ("a", 0, 1, time, None, None, 0), ("a", 0, 2, time, b"", b"", 1),
+            ("a", 0, 3, time, b"k", b"second", 1), ("a", 0, 3, time, b"k", b"first", 0)]
+    schema = ("topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, key binary, value binary, "
+              "feed int")
+    records = spark.createDataFrame(made, schema)
+    records.write.parquet(str(tmp_path / "in"))
+    for _ in range(2):  # the second run finds nothing new
+        start_topic_archive(spark.readStream.schema(records.schema).parquet(str(tmp_path / "in")),
+                            str(tmp_path / "out"), str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+    rows = read_topic_archive(spark, str(tmp_path / "out")).orderBy("kafka_offset").collect()
+    assert [(r.key, r.value) for r in rows] == [("k", " Ж "), (None, None), ("", ""), ("k", "first")]

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +107,21 @@ def test_line_protocol_parses_back(spark, root):
                 "Detecciones": float(src.presences)}
         assert kv == {k: v for k, v in want.items() if v is not None}
         assert int(ts) % 1000 == 0
+
+
+def test_excursions_against_sql(spark, root, duck):
+    assert_same(P.storeroom_excursions(spark, root), duck, P.STOREROOM_EXCURSIONS_SQL)
+
+
+def test_board_payloads_read_back(spark):
+    # Made-up samples; the second lacks a temperature.
+    samples = spark.createDataFrame([(1, 21.5, 101325.0, 40.0, 1.0), (2, None, 99000.0, 35.25, 0.0)],
+                                    "post_id long, t double, p double, h double, m double")
+    payload = S.encode_reading(*[F.col(c) for c in "tphm"])
+    posts = samples.select("post_id", F.lit("s").alias("site"), F.lit("d").alias("device_id"),
+                           F.col("post_id").alias("seq"), F.current_timestamp().alias("sampled_at"),
+                           F.current_timestamp().alias("received_at"), payload.alias("payload"))
+    assert [list(json.loads(r.payload)) for r in posts.collect()] == [["temperature", "pressure", "humidity",
+                                                                       "presence"]] * 2
+    rows = S.parse_payloads(posts).orderBy("post_id").select("temperature", "pressure", "humidity", "presence", "error")
+    assert [tuple(r) for r in rows.collect()] == [(21.5, 1013.25, 40.0, True, None), (None, 990.0, 35.25, False, None)]
