@@ -48,7 +48,8 @@ def test_scan_reads_only_needed_columns(spark, root):
     p = plan(ratings.most_rated_movies(spark, root))
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double,rated_at:timestamp>" in p
     p = plan(housing.housing_shuffled_split(spark, root))
-    assert "ReadSchema: struct<block_id:bigint>" in p
+    # The ranked rows are stored once and read again; a table column that had been read would be among them.
+    assert "block_id:bigint" in p and not any(f"{c}:double" in p for c in housing.H.RAW_FEATURES)
 
 
 @pytest.mark.parametrize("job", [ratings.movie_rating_stats, sensors.stored_readings, bits.combination_bias,
