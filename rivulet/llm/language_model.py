@@ -28,7 +28,7 @@ END, BEGIN = np.uint64(0x51ED270B1), np.uint64(0xA24BAED4963EE407)
 #: Tokens counted in memory before a task passes them on.
 CHUNK = 4_000_000
 
-_A, _B, _HALF = np.uint64(0x9FB21C651E98DF25), np.uint64(0xD1B54A32D192ED03), np.uint64(32)
+_A, _B = np.uint64(0x9FB21C651E98DF25), np.uint64(0xD1B54A32D192ED03)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,11 +49,10 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 def combine(u: np.ndarray, v: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
     """Distinct pairs with the sums of their counts, by ``u`` and ``v``."""
-    key = (u & ~np.uint64(2**32 - 1)) | (v >> _HALF)
-    order = np.argsort(key)
-    key = key[order]
-    at = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
-    return [u[order[at]], v[order[at]], *(np.add.reduceat(c[order], at).astype(np.uint32) if len(at) else c for c in counts)]
+    order = np.lexsort((v, u))
+    u, v = u[order], v[order]
+    at = np.flatnonzero(np.append(True, (u[1:] != u[:-1]) | (v[1:] != v[:-1]))[: len(u)])
+    return [u[at], v[at], *(np.add.reduceat(c[order], at).astype(np.uint32) if len(at) else c for c in counts)]
 
 
 def _rows(shards: int, arrays: list[np.ndarray]) -> pa.RecordBatch:

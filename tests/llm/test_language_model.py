@@ -49,5 +49,13 @@ def test_probabilities_of_all_words_sum_to_one(spark, table):
         assert read(words, np.full(len(words), context))[1].sum() == pytest.approx(1)
 
 
+def test_words_that_share_half_a_fingerprint_are_counted_apart():
+    a, b = 7 << 32, 9 << 32
+    pairs = [(a + 1, b), (a, b + 1), (a + 1, b + 5), (a, b), (a + 1, b), (a, a), (a, b + 1)]
+    u, v = np.array(pairs, dtype=np.uint64).T
+    got = language_model.combine(u, v, np.ones(len(u), dtype=np.uint32))
+    assert list(zip(*(x.tolist() for x in got))) == [(*pair, n) for pair, n in sorted(Counter(pairs).items())]
+
+
 def test_no_documents(spark, table):
     assert queries.language_model_scores(spark, table([])).count() == 0
