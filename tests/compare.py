@@ -1,9 +1,28 @@
 """Helpers to compare a Spark result with a DuckDB result row by row."""
 
 import math
+import os
 
+import duckdb
 import pandas as pd
 
+TABLES = ["sensor_posts", "tick_messages", "signal_messages", "log_events", "text_lines", "movies",
+          "ratings", "tag_sessions", "tag_secrets", "digit_images", "housing_blocks"]
+
+
+def data_dir(scale="sf0.01"):
+    """The folder of the test tables at one scale."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def duck_for(root):
+    """A DuckDB connection with a view for every table of a folder."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con
+
 
 def _norm(v, digits):
     if v is None:

@@ -1,22 +1,12 @@
-import os
-
-import duckdb
 import pytest
 
+from compare import data_dir, duck_for
 from rivulet.session import local_session
 
-TABLES = ["sensor_posts", "tick_messages", "signal_messages", "log_events", "text_lines", "movies",
-          "ratings", "tag_sessions", "tag_secrets", "digit_images", "housing_blocks"]
-
-
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(cores=4, shuffle_partitions=8, app="rivulet-tests")
-    yield s
+    return local_session(cores=4, shuffle_partitions=8, app="rivulet-tests")
 
 
 @pytest.fixture(scope="session")
@@ -31,8 +21,4 @@ def small_root():
 
 @pytest.fixture(scope="session")
 def duck(root):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con
+    return duck_for(root)

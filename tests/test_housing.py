@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import data_dir
+from compare import data_dir
 from rivulet.operators import housing as H
 from rivulet.operators import mlp
 from rivulet.plans import housing as P
