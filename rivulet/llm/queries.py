@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, language_model, mixing, near_duplicates, privacy, quality_model, quality_rules, repeats, secrets, toxicity
+from rivulet.llm import decontamination, filter_audit, language_model, mixing, near_duplicates, privacy, quality_model, quality_rules, repeats, secrets, toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -106,3 +106,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     found = privacy.find_personal_data(_documents(spark, root))
     counts = [_count(F.col("base"), kind) for kind in privacy.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(_joined(F.col("base")), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes from each source, in all 120 orders: which filters could go, or go first."""
+    return filter_audit.audit(filter_audit.failure_masks(_documents(spark, root)), spark.read.parquet(f"{root}/labels.parquet"))
