@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, filter_audit, language_model, mixing, near_duplicates, privacy, quality_model, quality_rules, repeats, secrets, toxicity
+from rivulet.llm import decontamination, filter_audit, language_model, mixing, near_duplicates, privacy, quality_model, quality_rules, repeats, search, secrets, toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -111,3 +111,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def filter_orders(spark: SparkSession, root: str) -> DataFrame:
     """What each of five filters removes from each source, in all 120 orders: which filters could go, or go first."""
     return filter_audit.audit(filter_audit.failure_masks(_documents(spark, root)), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best: where to look for what a model may have learned of it."""
+    return search.search(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
