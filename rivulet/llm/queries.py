@@ -6,10 +6,12 @@ one row per document, with digests in place of long lists.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, filter_audit, language_model, mixing, near_duplicates, privacy, quality_model, quality_rules, repeats, search, secrets, toxicity
+from rivulet.llm import byte_tokens, decontamination, filter_audit, language_model, mixing, near_duplicates, privacy, quality_model, quality_rules, repeats, search, secrets, toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -116,3 +118,15 @@ def filter_orders(spark: SparkSession, root: str) -> DataFrame:
 def best_documents(spark: SparkSession, root: str) -> DataFrame:
     """The 50 documents that match each benchmark item best: where to look for what a model may have learned of it."""
     return search.search(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """How many tokens each document has, with digests of the tokens and of what they decode to.
+
+    ``vocabulary`` is a file of ranks; by default the multilingual one in the folder that TOKENIZER_DIR names.
+    """
+    ranks = byte_tokens.read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_tokens.encode(_documents(spark, root), ranks)
+    listed = F.array_join(F.col("tokens").cast("array<string>"), ",")
+    digests = encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), "tokens")
+    return byte_tokens.decode(digests, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
