@@ -53,16 +53,22 @@ def _own_failures(text: Column) -> Column:
 def failure_masks(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``part`` (its source) and ``mask``, the filters that each document fails.
 
-    Texts are read once and kept as digests in the shared work folder; the
-    smallest id of every text then marks the repeats.
+    Texts are read once and kept as digests in the shared work folder. So are
+    the smallest ids of repeated texts, which lets Spark split the join with a
+    text that very many documents share.
     """
-    spark, path = documents.sparkSession, work_path(documents.sparkSession, "filter-masks")
+    spark = documents.sparkSession
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        path = work_path(spark, name)
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
     text = F.coalesce("text", F.lit(""))
-    documents.select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("part"), _own_failures(text).alias("own"), F.unhex(F.sha2(text, 256)).alias("digest")
-    ).write.parquet(path)
-    measured = spark.read.parquet(path)
-    first = measured.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    digest = F.unhex(F.sha2(text, 256)).alias("digest")
+    measured = stored("filter-masks", documents.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), _own_failures(text).alias("own"), digest))
+    copies = measured.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    first = stored("repeated-texts", copies.where("copies > 1").drop("copies"))
     repeats = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
     return measured.join(first, "digest", "left").select("doc_id", "part", (F.col("own") + F.when(repeats, _bit("E")).otherwise(0)).alias("mask"))
 
