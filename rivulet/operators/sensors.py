@@ -138,27 +138,69 @@ def next_time(times: DataFrame, key: str, time: str, out: str, bucket_unit: str
             .drop("_b", "_lead", "_next_bucket_first"))
 
 
-def deadman_alerts(readings: DataFrame, silence_seconds: int = 3600, as_of: Column | None = None) -> DataFrame:
-    """One alert per silence longer than ``silence_seconds`` between a site's arrivals.
+def silences(readings: DataFrame, silence_seconds: int = 3600, as_of: Column | None = None) -> DataFrame:
+    """Every silence longer than ``silence_seconds`` between a site's arrivals (``received_at``).
 
-    Arrival times are ``received_at``; the last arrival is compared with
-    ``as_of`` (default: the latest arrival over all sites). Exactly the
-    silence does not alert. ``gap_minutes`` is the length of the silence.
+    The last arrival is compared with ``as_of`` (default: the latest arrival
+    over all sites). Exactly the silence does not count. ``resumed_at`` is the
+    arrival that ends it, null if none does; ``ended_at`` is then ``as_of``.
     """
     times = readings.select("site", "received_at").distinct()
     if as_of is None:
         end = readings.agg(F.max("received_at").alias("_as_of"))
     else:
         end = readings.sparkSession.range(1).select(as_of.cast("timestamp").alias("_as_of"))
-    linked = next_time(times, "site", "received_at", "_next")
+    linked = next_time(times, "site", "received_at", "resumed_at")
     # ``end`` is a one-row aggregate: attach it by a constant key.
     linked = linked.withColumn("_k", F.lit(1)).join(F.broadcast(end.withColumn("_k", F.lit(1))), "_k").drop("_k")
-    nxt = F.coalesce(F.col("_next"), F.col("_as_of"))
-    gap = F.unix_micros(nxt) - F.unix_micros(F.col("received_at"))
-    return (linked.filter(gap > F.lit(silence_seconds * 1_000_000))
-            .select("site", F.col("received_at").alias("last_seen"),
-                    (F.col("received_at") + F.make_interval(secs=F.lit(silence_seconds))).alias("alert_at"),
-                    (gap / F.lit(60_000_000.0)).alias("gap_minutes")))
+    silent = linked.select("site", F.col("received_at").alias("last_seen"), "resumed_at",
+                           F.coalesce("resumed_at", "_as_of").alias("ended_at"))
+    return silent.filter(_micros("ended_at") - _micros("last_seen") > F.lit(silence_seconds * 1_000_000))
+
+
+def _micros(time: str) -> Column:
+    return F.unix_micros(F.col(time))
+
+
+def _alert_at(silence_seconds: int) -> Column:
+    return (F.col("last_seen") + F.make_interval(secs=F.lit(silence_seconds))).alias("alert_at")
+
+
+def deadman_alerts(readings: DataFrame, silence_seconds: int = 3600, as_of: Column | None = None) -> DataFrame:
+    """One alert per silence (see ``silences``); ``gap_minutes`` is the length of the silence."""
+    gap = _micros("ended_at") - _micros("last_seen")
+    return silences(readings, silence_seconds, as_of).select(
+        "site", "last_seen", _alert_at(silence_seconds), (gap / F.lit(60_000_000.0)).alias("gap_minutes"))
+
+
+def silence_revisions(readings: DataFrame, silence_seconds: int = 3600, as_of: Column | None = None) -> DataFrame:
+    """Dead-man alerts, each with what late readings say about it.
+
+    ``readings`` counts those measured within the silence, which arrived late.
+    The alert is ``withdrawn`` if they leave no gap longer than the silence.
+
+    Time is cut into steps as long as the silence. No gap that matters fits
+    into one step, so the readings of a site are first summed up by step, and
+    a busy site is neither gathered in one task nor joined row by row twice.
+    """
+    span = F.lit(silence_seconds * 1_000_000)
+    step = lambda time: F.floor(_micros(time) / span)
+    alerts = silences(readings, silence_seconds, as_of)
+    steps = alerts.select("site", "last_seen", "ended_at", F.explode(F.sequence(step("last_seen"), step("ended_at"))).alias("step"))
+    late = (readings.select("site", "ts", step("ts").alias("step")).join(steps, ["site", "step"])
+            .where("ts > last_seen AND ts < ended_at")
+            .groupBy("site", "last_seen", "ended_at", "step")
+            .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"))
+            .groupBy("site", "last_seen", "ended_at")
+            .agg(F.sum("n").alias("readings"), F.array_sort(F.collect_list(F.struct("first", "last"))).alias("seen")))
+    before = F.concat(F.array("last_seen"), F.col("seen.last"))
+    after = F.concat(F.col("seen.first"), F.array("ended_at"))
+    gaps = F.zip_with(before, after, lambda a, b: F.unix_micros(b) - F.unix_micros(a))
+    late = late.select("site", "last_seen", "readings", F.forall(gaps, lambda gap: gap <= span).alias("withdrawn"))
+    return alerts.join(late, ["site", "last_seen"], "left").select(
+        "site", "last_seen", _alert_at(silence_seconds), "resumed_at",
+        F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
+        F.coalesce("withdrawn", F.lit(False)).alias("withdrawn"))
 
 
 def presence_surge_alerts(readings: DataFrame, window: str = "1 minute", delta: int = 2) -> DataFrame:

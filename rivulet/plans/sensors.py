@@ -166,28 +166,44 @@ FROM n WHERE breach GROUP BY site, device_id, kind, spell
 
 # --- Streaming replays ---
 
-def _replay(spark: SparkSession, root: str) -> str:
-    """Replay the posts table through the sensor stream and return its output folder."""
+def _replay(spark: SparkSession, root: str, *outputs: str) -> str:
+    """Replay the posts table through the sensor stream, with these outputs, and return the folder that holds them."""
     out = work_path(spark, "sensor-stream")
     query = SS.start_sensor_stream(stream_table(spark, root, "sensor_posts"), out, f"{out}/_checkpoint",
-                                   available_now=True)
+                                   available_now=True, outputs=outputs)
     query.awaitTermination()
     return out
 
 
 def sensor_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stored readings after replaying the post stream (running presences per site)."""
-    return SS.read_readings(spark, _replay(spark, root)).drop("received_at")
+    out = _replay(spark, root, "counters_ts", "points", "commands", "quarantine")
+    return SS.read_readings(spark, out).drop("received_at")
 
 
 def sensor_commands_stream(spark: SparkSession, root: str) -> DataFrame:
     """The actuator commands sent while replaying the post stream."""
-    return SS.read_commands(spark, _replay(spark, root))
+    return SS.read_commands(spark, _replay(spark, root, "commands"))
 
 
 def pharmacy_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     """The alerts sent by email and chat while replaying the post stream."""
-    return SS.read_alerts(spark, _replay(spark, root))
+    return SS.read_alerts(spark, _replay(spark, root, "alerts"))
+
+
+def live_presence_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading with its site's presence counter, as shown when it arrived and as late readings correct it."""
+    return SS.read_presence(spark, _replay(spark, root, "counters_ts", "counters_received_at"))
+
+
+def silence_revision_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Dead-man alerts, taken back where late readings show that the boards had kept measuring."""
+    return SS.read_silences(spark, _replay(spark, root, "silences"))
+
+
+def silence_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """The same revised alerts in one batch job over the stored posts."""
+    return S.silence_revisions(S.accepted_readings(_parsed(spark, root)))
 
 
 PHARMACY_ALERT_STREAM_SQL = f"""
@@ -212,3 +228,25 @@ ALERT_TABLE_SQL = PHARMACY_ALERT_STREAM_SQL
 SENSOR_QUARANTINE_SQL = f"""
 WITH p AS ({SENSOR_PAYLOAD_PARSE_SQL}) SELECT post_id, site, device_id, received_at, error FROM p WHERE error IS NOT NULL
 """
+
+
+LIVE_PRESENCE_SQL = f"""
+WITH r AS ({READINGS_SQL})
+SELECT post_id, site, ts, received_at, presences,
+       count(*) FILTER (WHERE presence) OVER (PARTITION BY site ORDER BY received_at, post_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS shown
+FROM r
+"""
+
+SILENCE_REVISIONS_SQL = f"""
+WITH r AS ({READINGS_SQL}), t AS (SELECT DISTINCT site, received_at FROM r),
+l AS (SELECT site, received_at AS last_seen, lead(received_at) OVER (PARTITION BY site ORDER BY received_at) AS resumed_at FROM t),
+a AS (SELECT *, coalesce(resumed_at, (SELECT max(received_at) FROM r)) AS ended_at FROM l),
+s AS (SELECT * FROM a WHERE ended_at - last_seen > INTERVAL 1 HOUR),
+p AS (SELECT site, last_seen, last_seen AS seen, 0 AS n FROM s
+      UNION ALL SELECT site, last_seen, ended_at, 0 FROM s
+      UNION ALL SELECT s.site, last_seen, ts, 1 FROM s JOIN r ON r.site = s.site AND ts > last_seen AND ts < ended_at),
+g AS (SELECT *, seen - lag(seen) OVER (PARTITION BY site, last_seen ORDER BY seen) AS gap FROM p),
+w AS (SELECT site, last_seen, CAST(sum(n) AS BIGINT) AS readings, max(gap) <= INTERVAL 1 HOUR AS withdrawn FROM g GROUP BY ALL)
+SELECT site, last_seen, last_seen + INTERVAL 1 HOUR AS alert_at, resumed_at, readings, withdrawn FROM s JOIN w USING (site, last_seen)
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators import ticks
-from rivulet.streaming.sinks import BatchFolderSink, fan_out, read_batches
+from rivulet.streaming.sinks import BatchFolderSink, MergedTable, fan_out, read_batches
 
 
 ARCHIVE = (T.StructType().add("topic", "string").add("kafka_partition", "integer").add("kafka_offset", "long")
@@ -51,7 +51,7 @@ def start_exchange_rates(messages: DataFrame, out: str, checkpoint: str, trigger
     def rejects(df: DataFrame) -> DataFrame:
         return df.filter(F.col("error").isNotNull()).select(*ticks.RECORD_KEY, "error", "raw")
 
-    fn = fan_out(BatchFolderSink(f"{out}/rates", rates),
+    fn = fan_out(MergedTable(f"{out}/rates", rates),
                  BatchFolderSink(f"{out}/points", points, fmt="text"),
                  BatchFolderSink(f"{out}/rejects", rejects))
     # Parsing is part of the streaming plan, so each batch is parsed once and shared by the sinks.
@@ -80,7 +80,7 @@ def read_topic_archive(spark: SparkSession, out: str) -> DataFrame:
 def start_keyed(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
                 trigger: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
     """A stateless transform written to a keyed, replay-safe table under ``out``."""
-    return _start(stream, fan_out(BatchFolderSink(out, transform)), checkpoint, trigger, available_now)
+    return _start(stream, fan_out(MergedTable(out, transform)), checkpoint, trigger, available_now)
 
 
 def start_append(stream: DataFrame, out: str, checkpoint: str, trigger: str = "5 seconds",

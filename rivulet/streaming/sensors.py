@@ -1,4 +1,4 @@
-"""The shop sensor stream: stored readings, actuator commands, points and alerts.
+"""The shop sensor stream: stored readings, presence counters, actuator commands, points and alerts.
 
 The stream keeps one small row of state per reading (a board's sequence
 number, or the post itself where it has none): its earliest post. So retries
@@ -7,28 +7,33 @@ late to count. The state is spread by reading, never by site, which keeps a busy
 site from filling one task. For long-running streams use the RocksDB state
 store, which holds that state on disk.
 
-Every micro-batch appends what is new to folders under one output path:
+Every micro-batch adds what is new to tables under one output path:
 
-* ``readings``, ``points`` (line protocol) and ``quarantine``;
+* ``readings``, and ``replaced`` for those that turn out to have an earlier post;
+* ``counters_ts`` and ``counters_received_at``: the presence counter of a site at
+  each reading, in the order of measurement and of arrival. They are kept by
+  minute, so that a late reading corrects the counts of its own minute and one
+  total, not every later reading;
+* ``silences``: dead-man alerts as last revised by late readings;
+* ``points`` (line protocol) and ``quarantine``;
 * ``commands``, ``alerts_email`` and ``alerts_chat``. What to send is every row
-  where ``correction`` is false. A correction restates something sent before:
-  a reading that turns out to have an earlier post, or a minute whose presence
-  count has grown.
-
-A late reading changes the running presence counts of all that follow it, so
-the counts are added up when the table is read (``read_readings``).
+  where ``correction`` is false. A correction restates something sent before: a
+  reading with an earlier post, or a minute whose presence count has changed.
+  If ``void`` is true, the alert is taken back: posts read since show that the
+  site had not been silent, or not been busy.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.operators import sensors as S
-from rivulet.streaming.sinks import BatchFolderSink, fan_out, read_batches
+from rivulet.streaming.sinks import BatchFolderSink, MergedTable, fan_out, newest, read_batches
 
 CHANNELS = ("email", "chat")
 
@@ -43,11 +48,17 @@ def _schema(**columns: str) -> T.StructType:
 READINGS = _schema(post_id="long", site="string", device_id="string", seq="long", ts="timestamp",
                    received_at="timestamp", temperature="double", pressure="double", humidity="double",
                    presence="boolean")
+BATCH = _schema(batch_id="long")
+REPLACED = _schema(post_id="long", site="string", ts="timestamp", received_at="timestamp", presence="boolean")
 COMMANDS = _schema(post_id="long", site="string", ts="timestamp", command="string", rule="integer",
                    correction="boolean")
-ALERT_COLUMNS = ["site", "kind", "channel", "alert_time", "value", "ref", "correction"]
+ALERT_COLUMNS = ["site", "kind", "channel", "alert_time", "value", "ref"]
 ALERTS = _schema(site="string", kind="string", channel="string", alert_time="timestamp", value="double", ref="long",
-                 correction="boolean", batch_id="long")
+                 correction="boolean", void="boolean", batch_id="long")
+SILENCES = _schema(site="string", last_seen="timestamp", alert_at="timestamp", resumed_at="timestamp", readings="long",
+                   withdrawn="boolean", void="boolean", batch_id="long")
+COUNTS = _schema(site="string", minute="timestamp", post_id="long", n="long", batch_id="long")
+TOTALS = _schema(site="string", minute="timestamp", total="long", batch_id="long")
 CLOCK = _schema(as_of="timestamp", batch_id="long")
 
 
@@ -79,86 +90,235 @@ def _commands(rows: DataFrame) -> DataFrame:
     return S.actuator_commands(readings).join(flags, "post_id").select(*COMMANDS.fieldNames())
 
 
-class AlertSink:
-    """Finds the alerts that a micro-batch of readings gives rise to and writes them by channel.
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, *BATCH.fields])
 
-    Silences are looked for from an hour before the batch on, or before the
-    latest arrival known until then if that is earlier, because time passing
-    also makes other sites overdue. ``clock`` keeps that latest arrival.
-    """
 
-    def __init__(self, out: str, silence_seconds: int = 3600):
+class ReadingSink:
+    """Stores new readings, and the posts that they replace as the first of a reading."""
+
+    def __init__(self, out: str):
         self.out = out
-        self.silence = silence_seconds
+        self.readings, self.replaced = MergedTable(f"{out}/readings"), MergedTable(f"{out}/replaced")
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        new, batch = _accepted(rows), F.lit(batch_id).cast("long").alias("batch_id")
+        corrected = new.where("correction").select("device_id", "seq")
+        if not corrected.isEmpty():
+            stored = read_batches(rows.sparkSession, f"{self.out}/readings", _with_batch(READINGS))
+            old = stored.where(F.col("batch_id") < batch_id).join(corrected, ["device_id", "seq"], "left_semi")
+            self.replaced(old.select(*REPLACED.fieldNames(), batch), batch_id)
+        self.readings(new.select(*READINGS.fieldNames(), batch), batch_id)
+
+
+def _current(spark: SparkSession, out: str, where: Column | None = None) -> DataFrame:
+    """The stored readings, each by its earliest post."""
+    stored = read_batches(spark, f"{out}/readings", READINGS)
+    stored = stored if where is None else stored.where(where)
+    return stored.join(read_batches(spark, f"{out}/replaced", REPLACED).select("post_id"), "post_id", "left_anti")
+
+
+def _touched(rows: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """The readings that a batch adds or replaces."""
+    replaced = read_batches(rows.sparkSession, f"{out}/replaced", _with_batch(REPLACED)).where(F.col("batch_id") == batch_id)
+    return _accepted(rows).select(REPLACED.fieldNames()).unionByName(replaced.drop("batch_id"))
+
+
+class Clock:
+    """The latest arrival that earlier batches knew of."""
 
-    def _sent(self, spark: SparkSession, channel: str, batch_id: int) -> DataFrame:
-        return read_batches(spark, f"{self.out}/alerts_{channel}", ALERTS).where(
-            F.col("batch_id") < batch_id)
+    def __init__(self, out: str):
+        self.path = f"{out}/clock"
+        self.table = MergedTable(self.path)
+
+    def before(self, spark: SparkSession, batch_id: int):
+        return read_batches(spark, self.path, CLOCK).where(F.col("batch_id") < batch_id).agg(F.max("as_of")).first()[0]
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        new = _accepted(rows)
-        span = new.agg(F.min("received_at").alias("start"), F.max("received_at").alias("end"),
-                       F.min("ts").alias("first"), F.max("ts").alias("last")).first()
-        if span.start is None:
+        latest = _accepted(rows).agg(F.max("received_at").alias("as_of"))
+        self.table(latest.select("as_of", F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
+
+
+class CounterSink:
+    """Presence counters of every site at each reading, in the order of one of its times.
+
+    For each minute that a batch touches, all its readings are counted again
+    within the minute, and the minute's total is stored beside them.
+    """
+
+    def __init__(self, out: str, time: str, order: Sequence[str]):
+        self.out, self.time, self.order = out, time, order
+        keep = lambda rows: newest(rows, ["site", "minute"])
+        self.counts, self.totals = (MergedTable(f"{out}/{kind}_{time}", keep=keep) for kind in ("counters", "totals"))
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        minute, batch = F.date_trunc("minute", self.time), F.lit(batch_id).cast("long").alias("batch_id")
+        touched = _touched(rows, self.out, batch_id).select("site", minute.alias("minute")).distinct()
+        span = touched.agg(F.min("minute").alias("first"), F.max("minute").alias("last")).first()
+        if span.first is None:
             return
+        around = (F.col(self.time) >= F.lit(span.first)) & (F.col(self.time) < F.lit(span.last + timedelta(minutes=1)))
+        inside = _current(rows.sparkSession, self.out, around).withColumn("minute", minute)
+        ordered = Window.partitionBy("site", "minute").orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+        counted = inside.join(touched, ["site", "minute"], "left_semi").select(
+            "site", "minute", "post_id", F.count_if("presence").over(ordered).alias("n"), batch)
+        self.counts(counted, batch_id)
+        stored = read_batches(rows.sparkSession, f"{self.out}/counters_{self.time}", COUNTS).where(F.col("batch_id") == batch_id)
+        totals = stored.groupBy("site", "minute").agg(F.max("n").alias("total"))
+        self.totals(touched.join(totals, ["site", "minute"], "left").select(
+            "site", "minute", F.coalesce("total", F.lit(0)).cast("long").alias("total"), batch), batch_id)
+
+
+def read_counter(spark: SparkSession, out: str, time: str, name: str) -> DataFrame:
+    """``post_id`` and the site's presence counter at that reading, in the order of ``time``."""
+    totals = newest(read_batches(spark, f"{out}/totals_{time}", TOTALS), ["site", "minute"])
+    before = Window.partitionBy("site").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("site", "minute", "batch_id", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
+    counts = read_batches(spark, f"{out}/counters_{time}", COUNTS)
+    return counts.join(offsets, ["site", "minute", "batch_id"]).select("post_id", (F.col("before") + F.col("n")).alias(name))
+
+
+class SilenceSink:
+    """Revises the dead-man alerts that a batch of readings has a bearing on.
+
+    These are the alerts from an hour before its first arrival on. At a site
+    that sends again, or sends readings measured within a past silence, they
+    begin with that silence. Each row restates an alert; ``void`` takes back
+    one that had no silence behind it.
+    """
+
+    def __init__(self, out: str, silence_seconds: int = 3600):
+        self.out, self.silence, self.clock = out, silence_seconds, Clock(out)
+        self.table = MergedTable(f"{out}/silences", keep=lambda rows: newest(rows, ["site", "last_seen"]))
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        clock = (read_batches(spark, f"{self.out}/clock", CLOCK)
-                 .where(F.col("batch_id") < batch_id).agg(F.max("as_of")).first()[0])
-        stored = read_batches(spark, f"{self.out}/readings", READINGS)
-        key = ["site", "kind", "alert_time"]
+        touched = _touched(rows, self.out, batch_id)
+        span = touched.agg(F.min("received_at").alias("start"), F.max("received_at").alias("end")).first()
+        if span.start is None:
+            return
+        clock = self.clock.before(spark, batch_id) or span.start
+        recent = min(span.start, clock) - timedelta(seconds=self.silence)
+        known = read_batches(spark, f"{self.out}/silences", SILENCES).where(F.col("batch_id") < batch_id)
+        known = newest(known, ["site", "last_seen"]).where("NOT void")
+
+        sites = touched.groupBy("site").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        crossed = F.expr("last_seen < last AND resumed_at > first OR resumed_at IS NULL AND (withdrawn OR first IS NOT NULL)")
+        since = known.join(sites, "site", "left").where(crossed).groupBy("site").agg(F.min("last_seen").alias("since"))
+        least = since.agg(F.min("since")).first()[0] or recent
+
+        def judged(df: DataFrame, time: Column) -> DataFrame:
+            start = F.least(F.lit(recent), "since")
+            return df.join(since, "site", "left").where(time >= start).drop("since")
+
+        latest = F.greatest("received_at", "ts")
+        near = judged(_current(spark, self.out, latest >= F.lit(min(least, recent))), latest)
+        found = S.silence_revisions(near, self.silence, F.lit(max(span.end, clock)))
+        found, known = (judged(df, F.col("last_seen")).select(SILENCES.fieldNames()[:-2]) for df in (found, known))
+        changed = found.subtract(known).withColumn("void", F.lit(False))
+        gone = known.join(found, ["site", "last_seen"], "left_anti").withColumn("void", F.lit(True))
+        self.table(changed.unionByName(gone).withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+
+
+class AlertSink:
+    """Finds the alerts that a micro-batch of readings gives rise to or disproves, and writes them by channel.
+
+    Whether a site was silent from some arrival on depends on the hour after it
+    alone. So silences are judged again from an hour before the batch's first
+    arrival to its last, and from an hour before the latest arrival known until
+    then, because time passing also makes other sites overdue.
+    """
+
+    def __init__(self, out: str, silence_seconds: int = 3600):
+        self.out, self.silence, self.clock = out, silence_seconds, Clock(out)
+
+    def _sent(self, spark: SparkSession, channel: str, kind: str, batch_id: int) -> DataFrame:
+        sent = read_batches(spark, f"{self.out}/alerts_{channel}", ALERTS)
+        sent = sent.where((F.col("batch_id") < batch_id) & (F.col("kind") == kind))
+        return newest(sent, ["site", "alert_time"]).where("NOT void").select(ALERT_COLUMNS)
+
+    def _silences(self, spark: SparkSession, start: datetime, end: datetime, clock: datetime, batch_id: int) -> DataFrame:
+        hour = timedelta(seconds=self.silence)
+        judged = lambda time, after: time.between(F.lit(start - hour), F.lit(end + after)) | (time >= F.lit(clock - hour))
+        near = _current(spark, self.out, judged(F.col("received_at"), hour))
+        last_seen = F.col("alert_time") - F.make_interval(secs=F.lit(self.silence))
+        now = S.deadman_table(near, self.silence, F.lit(max(end, clock))).where(judged(last_seen, timedelta(0)))
+        sent = self._sent(spark, "email", "deadman", batch_id).where(judged(last_seen, timedelta(0)))
+        return _restated(now, sent).where("void OR NOT correction")
 
-        since = min(span.start, clock or span.start) - timedelta(seconds=self.silence)
-        recent = S.accepted_readings(stored.where(F.col("received_at") >= F.lit(since)))
-        silences = S.deadman_table(recent, self.silence).join(
-            self._sent(spark, "email", batch_id).where("kind = 'deadman'").select(key), key, "left_anti")
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        spark, new = rows.sparkSession, _accepted(rows)
+        touched = _touched(rows, self.out, batch_id)
+        span = touched.agg(F.min("received_at").alias("start"), F.max("received_at").alias("end"),
+                           F.min("ts").alias("first"), F.max("ts").alias("last")).first()
+        if span.start is None:
+            return
+        silences = self._silences(spark, span.start, span.end, self.clock.before(spark, batch_id) or span.start, batch_id)
 
         minute = F.date_trunc("minute", "ts")
-        busy = new.where("presence").select("site", minute.alias("minute")).distinct()
-        around = stored.where(F.col("ts").between(F.lit(span.first - timedelta(minutes=1)),
-                                                  F.lit(span.last + timedelta(minutes=1))))
-        counted = (S.accepted_readings(around).withColumn("minute", minute)
-                   .join(busy, ["site", "minute"], "left_semi"))
-        before = (self._sent(spark, "chat", batch_id).where("kind = 'presence_surge'")
-                  .select(*key, F.lit(True).alias("known")).distinct())
-        surges = S.surge_table(counted).join(before, key, "left")
+        busy = touched.where("presence").select("site", minute.alias("minute")).distinct()
+        around = F.col("ts").between(F.lit(span.first - timedelta(minutes=1)), F.lit(span.last + timedelta(minutes=1)))
+        counted = _current(spark, self.out, around).withColumn("minute", minute).join(busy, ["site", "minute"], "left_semi")
+        minutes = busy.select("site", (F.col("minute") + F.expr("INTERVAL 1 MINUTE")).alias("alert_time"))
+        sent = self._sent(spark, "chat", "presence_surge", batch_id).join(minutes, ["site", "alert_time"], "left_semi")
 
         limits = S.limit_table(new).join(new.select(F.col("post_id").alias("ref"), "correction"), "ref")
-        found = (limits.select(ALERT_COLUMNS)
-                 .unionByName(silences.withColumn("correction", F.lit(False)).select(ALERT_COLUMNS))
-                 .unionByName(surges.withColumn("correction", F.col("known").isNotNull()).select(ALERT_COLUMNS)))
+        limits = limits.select(*ALERT_COLUMNS, "correction", F.lit(False).alias("void"))
+        found = limits.unionByName(silences).unionByName(_restated(S.surge_table(counted), sent))
         fan_out(*[BatchFolderSink(f"{self.out}/alerts_{c}", lambda df, c=c: df.where(F.col("channel") == c))
                   for c in CHANNELS])(found, batch_id)
-        end = max(span.end, clock or span.end)
-        BatchFolderSink(f"{self.out}/clock")(spark.range(1).select(F.lit(end).alias("as_of")), batch_id)
 
 
-def sinks(out: str):
+def _restated(now: DataFrame, sent: DataFrame) -> DataFrame:
+    """Alerts that hold now (a ``correction`` if sent before) and, as ``void``, sent ones that don't."""
+    key = ["site", "alert_time"]
+    known = sent.select(*key, F.lit(True).alias("known"))
+    return (now.join(known, key, "left").select(*ALERT_COLUMNS, F.col("known").isNotNull().alias("correction"), F.lit(False).alias("void"))
+            .unionByName(sent.join(now, key, "left_anti").select(*ALERT_COLUMNS, F.lit(True).alias("correction"), F.lit(True).alias("void"))))
+
+
+COUNTER_ORDERS = {"ts": S.READING_ORDER, "received_at": ["received_at", "post_id"]}
+#: What the stream can write besides readings; each output can be left out.
+OUTPUTS = ("points", "commands", "quarantine", "counters_ts", "counters_received_at", "silences", "alerts")
+
+
+def sinks(out: str, outputs: Sequence[str] = OUTPUTS):
     """Outputs of the sensor stream under ``out``; a repeated micro-batch replaces its first attempt."""
-    write = fan_out(
-        BatchFolderSink(f"{out}/readings", lambda df: _accepted(df).drop("correction")),
-        BatchFolderSink(f"{out}/points", lambda df: S.sensor_points(_accepted(df)).select("line"), fmt="text"),
-        BatchFolderSink(f"{out}/commands", _commands),
-        BatchFolderSink(f"{out}/quarantine", lambda df: df.where("error IS NOT NULL").select(
+    made = {
+        "points": lambda: BatchFolderSink(f"{out}/points", lambda df: S.sensor_points(_accepted(df)).select("line"), fmt="text"),
+        "commands": lambda: BatchFolderSink(f"{out}/commands", _commands),
+        "quarantine": lambda: BatchFolderSink(f"{out}/quarantine", lambda df: df.where("error IS NOT NULL").select(
             "post_id", "site", "device_id", "seq", "ts", "received_at", "error")),
-        AlertSink(out))
+        "silences": lambda: SilenceSink(out),
+        "alerts": lambda: AlertSink(out),
+    } | {f"counters_{time}": lambda t=time, o=order: CounterSink(out, t, o) for time, order in COUNTER_ORDERS.items()}
+    write = fan_out(ReadingSink(out), *(made[name]() for name in outputs), Clock(out))
     return lambda batch, batch_id: write(changes(batch), batch_id)
 
 
 def start_sensor_stream(posts: DataFrame, out: str, checkpoint: str, trigger: str = "3 seconds",
-                        available_now: bool = False):
-    writer = (sensor_stream(posts).writeStream.foreachBatch(sinks(out))
+                        available_now: bool = False, outputs: Sequence[str] = OUTPUTS):
+    writer = (sensor_stream(posts).writeStream.foreachBatch(sinks(out, outputs))
               .option("checkpointLocation", checkpoint).outputMode("update"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 
 
-def _current(spark: SparkSession, out: str) -> DataFrame:
-    return S.accepted_readings(read_batches(spark, f"{out}/readings", READINGS))
-
-
 def read_readings(spark: SparkSession, out: str) -> DataFrame:
     """All readings that a sensor stream has stored, with the running presence count of their site."""
-    return S.stored_readings(_current(spark, out))
+    return _current(spark, out).join(read_counter(spark, out, "ts", "presences"), "post_id")
+
+
+def read_presence(spark: SparkSession, out: str) -> DataFrame:
+    """Every reading with the site's counter as shown on its arrival and as corrected by late readings."""
+    shown = read_counter(spark, out, "received_at", "shown")
+    readings = _current(spark, out).select("post_id", "site", "ts", "received_at")
+    return readings.join(shown, "post_id").join(read_counter(spark, out, "ts", "presences"), "post_id")
+
+
+def read_silences(spark: SparkSession, out: str) -> DataFrame:
+    """The dead-man alerts as last revised, without those that had no silence behind them."""
+    return newest(read_batches(spark, f"{out}/silences", SILENCES), ["site", "last_seen"]).where("NOT void").drop("void", "batch_id")
 
 
 def read_commands(spark: SparkSession, out: str) -> DataFrame:
@@ -170,8 +330,6 @@ def read_commands(spark: SparkSession, out: str) -> DataFrame:
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
     """The alerts sent by email and chat, each once and as last corrected."""
     email, chat = (read_batches(spark, f"{out}/alerts_{c}", ALERTS) for c in CHANNELS)
-    latest = Window.partitionBy("site", "kind", "alert_time", "ref").orderBy(F.desc("batch_id"))
-    rows = email.unionByName(chat).withColumn("_rn", F.row_number().over(latest)).where("_rn = 1")
+    rows = newest(email.unionByName(chat), ["site", "kind", "alert_time", "ref"]).where("NOT void").select(ALERT_COLUMNS)
     posts = _current(spark, out).select(F.col("post_id").alias("ref"))
-    return (rows.where("ref IS NULL").unionByName(rows.where("ref IS NOT NULL").join(posts, "ref", "left_semi"))
-            .drop("_rn", "batch_id", "correction"))
+    return rows.where("ref IS NULL").unionByName(rows.where("ref IS NOT NULL").join(posts, "ref", "left_semi"))

@@ -3,7 +3,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same
+from compare import assert_same, duck_for
 from rivulet.operators import sensors as S
 from rivulet.plans import sensors as P
 from rivulet.sources.streams import file_stream
@@ -33,10 +33,10 @@ def test_commands_of_a_replay_against_sql(spark, root, duck):
     assert_same(P.sensor_commands_stream(spark, root), duck, P.SENSOR_COMMANDS_STREAM_SQL)
 
 
-@pytest.mark.parametrize("order", [(0, 1, 2, 3), (0, 2, 3, 1)])
+@pytest.mark.parametrize("order", [(0, 2, 1), (2, 1, 0)])
 def test_every_order_of_slices_with_restarts(spark, small_root, tmp_path, order):
     posts = read_table(spark, small_root, "sensor_posts")
-    edges = posts.select(F.percentile_approx(F.unix_micros("received_at"), [0.25, 0.5, 0.75])).first()[0]
+    edges = posts.select(F.percentile_approx(F.unix_micros("received_at"), [0.33, 0.67])).first()[0]
     part = sum((F.unix_micros("received_at") > e).cast("int") for e in edges)
     for n in order:
         # Each slice is a file of its own; the stream stops after it and goes on from its checkpoint.
@@ -47,12 +47,19 @@ def test_every_order_of_slices_with_restarts(spark, small_root, tmp_path, order)
     columns = ["post_id", "site", "ts", "command", "rule"]
     assert rows(SS.read_commands(spark, out), *columns) == rows(P.actuator_commands(spark, small_root), *columns)
     columns = ["site", "kind", "channel", "alert_time", "value", "ref"]
-    got, want = rows(SS.read_alerts(spark, out), *columns), rows(P.alert_table(spark, small_root), *columns)
-    if order == (0, 1, 2, 3):
-        assert got == want
-    else:  # a slice that was missing looked like a silence at the time; all else is the same
-        assert set(want) <= set(got)
-        assert {a[1] for a in set(got) - set(want)} <= {"deadman"}
+    assert rows(SS.read_alerts(spark, out), *columns) == rows(P.alert_table(spark, small_root), *columns)
+    silences = S.silence_revisions(S.accepted_readings(S.parse_payloads(posts)))
+    assert rows(SS.read_silences(spark, out), *silences.columns) == rows(silences, *silences.columns)
+    assert_same(SS.read_presence(spark, out), duck_for(small_root), P.LIVE_PRESENCE_SQL)
+
+
+def test_revised_silences_against_sql(spark, root, duck):
+    assert_same(P.silence_revisions(spark, root), duck, P.SILENCE_REVISIONS_SQL)
+
+
+def test_revisions_and_counters_of_a_replay(spark, root, duck):
+    assert_same(P.silence_revision_stream(spark, root), duck, P.SILENCE_REVISIONS_SQL)
+    assert_same(P.live_presence_stream(spark, root), duck, P.LIVE_PRESENCE_SQL)
 
 
 def post(spark, tmp_path, *items):
