@@ -58,21 +58,24 @@ def load_vectors(images: DataFrame, size: int = NUM_FEATURES) -> tuple[DataFrame
 def pixel_moments(images: DataFrame, size: int = NUM_FEATURES, split: str = "train") -> DataFrame:
     """Mean and sample deviation of every position over one split, absent pixels counting as 0.
 
-    Works from the sparse (index, pixel) entries: per position a sum and a
-    sum of squares, plus the image count, so no dense matrix is built.
+    Works from the sparse (index, pixel) entries: the count, mean and squared
+    deviations of a position's entries are merged with those of its absent
+    pixels, so no dense matrix is built. No large sums are subtracted, which
+    leaves a constant position a deviation of exactly 0 for any number of images.
     """
     good = images.filter(F.col("split") == split)
     n = good.agg(F.count(F.lit(1)).alias("n"))
     entries = good.select(F.inline(F.arrays_zip(F.col("indices").alias("i"), F.col("pixels").alias("x"))))
     sums = entries.groupBy((F.col("i") - 1).cast("int").alias("position")).agg(
-        F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("ss"))
+        F.count("x").alias("k"), F.avg("x").alias("avg"), F.var_pop("x").alias("var"), F.min("x").alias("low"), F.max("x").alias("high"))
     positions = images.sparkSession.range(size).select(F.col("id").cast("int").alias("position"))
     j = positions.join(sums, "position", "left").withColumn("_k", F.lit(1)).join(
         F.broadcast(n.withColumn("_k", F.lit(1))), "_k").drop("_k")
-    s, ss, cnt = F.coalesce("s", F.lit(0.0)), F.coalesce("ss", F.lit(0.0)), F.col("n")
-    mean = F.try_divide(s, cnt.cast("double"))
-    var = F.when(cnt >= 2, F.greatest(F.lit(0.0), (ss - s * s / cnt) / (cnt - 1)))
-    return j.select("position", mean.alias("mean"), F.sqrt(var).alias("std"))
+    cnt, k = F.col("n"), F.coalesce("k", F.lit(0))
+    avg = F.coalesce(F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(F.col("avg")), F.lit(0.0))
+    share = F.try_divide(k.cast("double"), cnt.cast("double"))
+    squares = F.coalesce("var", F.lit(0.0)) * k + avg * avg * (cnt - k) * share
+    return j.select("position", (avg * share).alias("mean"), F.sqrt(F.when(cnt >= 2, squares / (cnt - 1))).alias("std"))
 
 
 def sample_deviations(valid: DataFrame, split: str = "train", size: int = NUM_FEATURES) -> DataFrame:

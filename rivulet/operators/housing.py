@@ -32,7 +32,7 @@ def describe_columns(df: DataFrame, cols: Sequence[str], approx: bool = False,
                      accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each column (one row per column).
 
-    Exact quartiles come from a distributed sort (never one task per column);
+    Exact quartiles are narrowed down by counting, without sorting the columns;
     ``approx=True`` uses ``percentile_approx`` whose rank error is at most
     1/accuracy of the count.
     """

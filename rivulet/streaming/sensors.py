@@ -214,10 +214,9 @@ class SilenceSink:
         latest = F.greatest("received_at", "ts")
         near = judged(_current(spark, self.out, latest >= F.lit(min(least, recent))), latest)
         found = S.silence_revisions(near, self.silence, F.lit(max(span.end, clock)))
-        found, known = (judged(df, F.col("last_seen")).select(SILENCES.fieldNames()[:-2]) for df in (found, known))
-        changed = found.subtract(known).withColumn("void", F.lit(False))
-        gone = known.join(found, ["site", "last_seen"], "left_anti").withColumn("void", F.lit(True))
-        self.table(changed.unionByName(gone).withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        found, known = (judged(df, F.col("last_seen")) for df in (found, known))
+        changed = _restated(found, known, ["site", "last_seen"], SILENCES.fieldNames()[2:6])
+        self.table(changed.drop("correction").withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
 
 class AlertSink:
@@ -244,7 +243,7 @@ class AlertSink:
         last_seen = F.col("alert_time") - F.make_interval(secs=F.lit(self.silence))
         now = S.deadman_table(near, self.silence, F.lit(max(end, clock))).where(judged(last_seen, timedelta(0)))
         sent = self._sent(spark, "email", "deadman", batch_id).where(judged(last_seen, timedelta(0)))
-        return _restated(now, sent).where("void OR NOT correction")
+        return _restated(now, sent, *ALERT_KEY)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         spark, new = rows.sparkSession, _accepted(rows)
@@ -264,17 +263,20 @@ class AlertSink:
 
         limits = S.limit_table(new).join(new.select(F.col("post_id").alias("ref"), "correction"), "ref")
         limits = limits.select(*ALERT_COLUMNS, "correction", F.lit(False).alias("void"))
-        found = limits.unionByName(silences).unionByName(_restated(S.surge_table(counted), sent))
+        found = limits.unionByName(silences).unionByName(_restated(S.surge_table(counted), sent, *ALERT_KEY))
         fan_out(*[BatchFolderSink(f"{self.out}/alerts_{c}", lambda df, c=c: df.where(F.col("channel") == c))
                   for c in CHANNELS])(found, batch_id)
 
 
-def _restated(now: DataFrame, sent: DataFrame) -> DataFrame:
-    """Alerts that hold now (a ``correction`` if sent before) and, as ``void``, sent ones that don't."""
-    key = ["site", "alert_time"]
-    known = sent.select(*key, F.lit(True).alias("known"))
-    return (now.join(known, key, "left").select(*ALERT_COLUMNS, F.col("known").isNotNull().alias("correction"), F.lit(False).alias("void"))
-            .unionByName(sent.join(now, key, "left_anti").select(*ALERT_COLUMNS, F.lit(True).alias("correction"), F.lit(True).alias("void"))))
+ALERT_KEY = ["site", "alert_time"], ["kind", "channel", "value", "ref"]
+
+
+def _restated(now: DataFrame, sent: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Rows that are new or differ from what was sent (``correction``), and sent ones that no longer hold (``void``)."""
+    pairs = now.select(*key, F.struct(*values).alias("now")).join(sent.select(*key, F.struct(*values).alias("was")), list(key), "full")
+    return pairs.where(~F.col("now").eqNullSafe(F.col("was"))).select(
+        *key, F.coalesce("now", "was").alias("value"), F.col("was").isNotNull().alias("correction"), F.col("now").isNull().alias("void")
+    ).select(*key, "value.*", "correction", "void")
 
 
 COUNTER_ORDERS = {"ts": S.READING_ORDER, "received_at": ["received_at", "post_id"]}

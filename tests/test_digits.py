@@ -71,3 +71,12 @@ def test_libsvm_lines(spark, tmp_path):
     assert sorted((r.line, r.reason) for r in bad.collect()) == [
         ("", "not_libsvm"), ("1 4:1 2:1", "indices_not_ascending"), ("1 785:1", "index_out_of_range"),
         ("1 x", "not_libsvm")]
+
+
+def test_constant_pixels_have_no_deviation(spark):
+    # 0.1 has no exact binary form, so sums of it and of its squares drift apart.
+    rows = spark.range(30011).selectExpr("id as image_id", "'train' as split", "1.0D as label", "array(1, 2) as indices",
+                                         "array(0.1D, if(id % 2 = 0, 0.1D, 0.3D)) as pixels").repartition(7)
+    got = {r.position: r for r in D.pixel_moments(rows, size=3).collect()}
+    assert (got[0].mean, got[0].std) == (0.1, 0.0) and (got[2].mean, got[2].std) == (0.0, 0.0)
+    assert abs(got[1].std - 0.1) < 1e-5

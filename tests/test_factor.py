@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from compare import assert_same
 from rivulet.operators import factorization as MF
 from rivulet.operators import ratings as R
 from rivulet.plans import factor as P
@@ -110,3 +111,43 @@ def test_point_writer_batches(spark, tmp_path):
     import os
     files = [open(os.path.join(out, f)).read().split("\n") for f in os.listdir(out)]
     assert sum(len(f) for f in files) == 25 and max(len(f) for f in files) <= 10
+
+
+def test_skipping_finds_the_same_best_movies(spark):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    length = lambda i: float(np.exp(-i / 60))
+    vec = lambda scale: [float(x) for x in np.round(rng.normal(size=6) * scale, 3)]
+    users = spark.createDataFrame([(u, vec(1.0), float(u % 3)) for u in range(300)] + [(999, [0.0] * 6, 0.0)], "user_id long, features array<double>, bias double")
+    items = spark.createDataFrame([(i, vec(length(i)), (i % 5) * 0.01) for i in range(500)] + [(900 + i, [0.0] * 6, 0.0) for i in range(9)],
+                                  "movie_id long, features array<double>, bias double")
+    seen = spark.createDataFrame([(u, i) for u in range(0, 300, 3) for i in range(u % 40, 90)] + [(1, 900)], "user_id long, movie_id long")
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    for more in ({}, {"exclude": seen, "user_bias": "bias", "item_bias": "bias"}):
+        assert rows(MF.top_n(users, items, 10, block_rows=40, **more)) == rows(MF.top_n_by_dot(users, items, 10, block_rows=200, **more))
+    # With lengths that fall, few blocks can still hold one of a user's best ten.
+    bounds = [length(i) * 3 for i in range(0, 500, 40)]
+    wanted = MF.wanted_blocks(users.selectExpr("*", "2.4 as length", "3.0 as least").withColumn("bias", F.lit(0.0)), bounds)
+    assert wanted.agg(F.max("last")).first()[0] < len(bounds) / 2
+
+
+def test_best_movies_against_sql(spark, root, duck):
+    assert_same(P.factor_top_movies(spark, root), duck, P.FACTOR_TOP_MOVIES_SQL)
+
+
+def test_drawn_movies_are_unliked_and_even(spark):
+    likes = [(u, m, 1.0) for u in range(40) for m in range(12) if (u * 7 + m * m) % 5 < 2 or u == 0] + [(1, m, 1.0) for m in range(12) if (7 + m * m) % 5 >= 2 and m != 5]
+    liked = spark.createDataFrame(likes, "user_id long, movie_id long, x double")
+    own = {}
+    for u, m, _ in likes:
+        own.setdefault(u, set()).add(m)
+    indexed = MF.index_items(liked)
+    drawn = set()
+    for epoch in range(4):
+        rows = MF._sample_negatives(liked, indexed, epoch, 3).collect()
+        # Every like is trained on; user 0 likes all there is.
+        assert sorted((r.user_id, r.i) for r in rows) == sorted((u, m) for u, m, _ in likes if u != 0)
+        assert all(r.j not in own[r.user_id] for r in rows)
+        drawn |= {(r.user_id, r.j) for r in rows}
+    assert {j for u, j in drawn if u == 1} == {5}
+    assert len(drawn) > 0.9 * sum(12 - len(m) for m in own.values())

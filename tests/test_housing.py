@@ -132,3 +132,20 @@ def test_learning_curve_comes_down_to_the_linear_error(spark):
     assert all(r.train_rows + r.validation_rows == complete for r in curve)
     assert curve[-1].train_rmse < curve[0].train_rmse
     assert curve[-1].validation_rmse <= 1.01 * curve[-1].baseline_rmse
+
+
+def test_quartiles_without_sorting(spark):
+    import numpy as np
+    from rivulet.operators.ranking import exact_quantiles
+    rng = np.random.default_rng(2)
+    columns = {"skewed": np.exp(rng.normal(0, 9, 3000)), "few": rng.integers(0, 3, 1000) * 1.0, "one": np.array([7.5]), "flat": np.full(50, -2.25),
+               "wide": np.array([-1.7e308, -1.0, 0.0, 1e-300, 1.7e308]), "two": np.array([1.0, 2.0])}
+    rows = [(c, float(v)) for c, values in columns.items() for v in values] + [("few", None), ("none", None)]
+    got = {(r.c, r.q): r.quantile for r in exact_quantiles(spark.createDataFrame(rows, "c string, v double"), "c", "v", (0.25, 0.5, 0.75)).collect()}
+    for c, values in columns.items():
+        ordered = np.sort(values)
+        for q in (0.25, 0.5, 0.75):
+            at = q * (len(values) - 1)
+            low, high = ordered[int(np.floor(at))], ordered[int(np.ceil(at))]
+            assert got.pop((c, q)) == low + (high - low) * (at - np.floor(at))
+    assert not got

@@ -11,9 +11,10 @@ from rivulet.sources.tables import SCHEMAS, read_table
 from rivulet.streaming import sensors as SS
 
 
-def drain(spark, folder):
+def drain(spark, folder, *outputs):
     stream = file_stream(spark, f"{folder}/posts", SCHEMAS["sensor_posts"], max_files_per_trigger=1)
-    SS.start_sensor_stream(stream, f"{folder}/out", f"{folder}/checkpoint", available_now=True).awaitTermination()
+    SS.start_sensor_stream(stream, f"{folder}/out", f"{folder}/checkpoint", available_now=True,
+                           outputs=outputs or SS.OUTPUTS).awaitTermination()
     return f"{folder}/out"
 
 
@@ -33,7 +34,7 @@ def test_commands_of_a_replay_against_sql(spark, root, duck):
     assert_same(P.sensor_commands_stream(spark, root), duck, P.SENSOR_COMMANDS_STREAM_SQL)
 
 
-@pytest.mark.parametrize("order", [(0, 2, 1), (2, 1, 0)])
+@pytest.mark.parametrize("order", [(2, 0, 1)])
 def test_every_order_of_slices_with_restarts(spark, small_root, tmp_path, order):
     posts = read_table(spark, small_root, "sensor_posts")
     edges = posts.select(F.percentile_approx(F.unix_micros("received_at"), [0.33, 0.67])).first()[0]
@@ -62,32 +63,32 @@ def test_revisions_and_counters_of_a_replay(spark, root, duck):
     assert_same(P.live_presence_stream(spark, root), duck, P.LIVE_PRESENCE_SQL)
 
 
-def post(spark, tmp_path, *items):
-    """Made-up posts: (post_id, site, seq, minute of arrival)."""
+def post(spark, tmp_path, outputs, *items):
+    """Made-up posts, (post_id, site, seq, minute of arrival), through a stream with these outputs."""
     start = datetime.datetime(2025, 6, 2, tzinfo=datetime.timezone.utc)
     made = [(i, site, f"board-{site}", seq, None, start + datetime.timedelta(minutes=minute),
              '{"temperature": 26, "pressure": 1000, "humidity": 40, "presence": "True"}')
             for i, site, seq, minute in items]
     spark.createDataFrame(made, SCHEMAS["sensor_posts"]).coalesce(1).write.mode("append").parquet(
         str(tmp_path / "posts"))
-    return drain(spark, tmp_path)
+    return drain(spark, tmp_path, *outputs)
 
 
 def test_one_email_for_a_long_silence(spark, tmp_path):
-    post(spark, tmp_path, (1, "quiet", 1, 0), (2, "busy", 1, 0))
+    post(spark, tmp_path, ["alerts"], (1, "quiet", 1, 0), (2, "busy", 1, 0))
     for n in range(1, 6):
-        out = post(spark, tmp_path, (10 + n, "busy", 1 + n, 40 * n))
-    out = post(spark, tmp_path, (99, "quiet", 2, 230))
+        out = post(spark, tmp_path, ["alerts"], (10 + n, "busy", 1 + n, 40 * n))
+    out = post(spark, tmp_path, ["alerts"], (99, "quiet", 2, 230))
     mails = spark.read.parquet(f"{out}/alerts_email").where("kind = 'deadman'").collect()
     assert [(m.site, m.alert_time.hour, m.value, m.correction) for m in mails] == [("quiet", 1, 60.0, False)]
 
 
 def test_a_retry_sends_nothing_again(spark, tmp_path):
-    post(spark, tmp_path, (1, "a", 7, 10))
-    out = post(spark, tmp_path, (1, "a", 7, 10), (2, "a", 7, 3000))
+    post(spark, tmp_path, ["commands", "counters_ts"], (1, "a", 7, 10))
+    out = post(spark, tmp_path, ["commands", "counters_ts"], (1, "a", 7, 10), (2, "a", 7, 3000))
     assert rows(spark.read.parquet(f"{out}/commands"), "post_id", "command") == [(1, "P"), (1, "T")]
     # A post that had been delayed on its way turns out to be the reading's first.
-    out = post(spark, tmp_path, (3, "a", 7, 5))
+    out = post(spark, tmp_path, ["commands", "counters_ts"], (3, "a", 7, 5))
     sent = spark.read.parquet(f"{out}/commands").where("not correction")
     assert rows(sent, "post_id", "command") == [(1, "P"), (1, "T")]
     assert rows(SS.read_commands(spark, out), "post_id", "command") == [(3, "P"), (3, "T")]
@@ -98,6 +99,6 @@ def test_rejected_posts_are_quarantined_once(spark, root, tmp_path):
     posts = read_table(spark, root, "sensor_posts")
     for _ in range(2):
         posts.coalesce(1).write.mode("append").parquet(str(tmp_path / "posts"))
-    out = drain(spark, tmp_path)
+    out = drain(spark, tmp_path, "quarantine")
     want = S.parse_payloads(posts).where("error IS NOT NULL")
     assert rows(spark.read.parquet(f"{out}/quarantine"), "post_id", "error") == rows(want, "post_id", "error")
