@@ -203,13 +203,43 @@ def silence_revisions(readings: DataFrame, silence_seconds: int = 3600, as_of: C
         F.coalesce("withdrawn", F.lit(False)).alias("withdrawn"))
 
 
-def presence_surge_alerts(readings: DataFrame, window: str = "1 minute", delta: int = 2) -> DataFrame:
-    """Sites with more than ``delta`` presence readings in one tumbling window (epoch-aligned)."""
-    agg = (readings.groupBy("site", F.window("ts", window).alias("w"))
-           .agg(F.count_if(F.col("presence")).alias("presences")))
-    return (agg.filter(F.col("presences") > F.lit(delta))
-            .select("site", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "presences"))
+def presence_surge_alerts(readings: DataFrame, window: int = 60, delta: int = 2, slide: int | None = None) -> DataFrame:
+    """Sites with more than ``delta`` presence readings in one window of ``window`` seconds (epoch-aligned).
+
+    A window begins every ``slide`` seconds, by default when the last one ends.
+    Readings are counted once per slide, and overlapping windows add up the
+    counts that they share; ``slide`` has to divide ``window``.
+    """
+    slide = slide or window
+    if window % slide:
+        raise ValueError("the window must be a multiple of the slide")
+    pane = F.floor(_micros("ts") / F.lit(slide * 1_000_000))
+    panes = readings.where("presence").groupBy("site", pane.alias("pane")).agg(F.count(F.lit(1)).alias("n"))
+    covering = F.sequence(F.col("pane") - (window // slide - 1), F.col("pane"))
+    counts = panes.select("site", F.explode(covering).alias("first"), "n").groupBy("site", "first").agg(F.sum("n").alias("presences"))
+    start = F.timestamp_seconds(F.col("first") * slide)
+    return counts.filter(F.col("presences") > delta).select(
+        "site", start.alias("window_start"), (start + F.make_interval(secs=F.lit(window))).alias("window_end"), "presences")
+
+
+def presence_surge_spells(readings: DataFrame, window: int = 60, delta: int = 2) -> DataFrame:
+    """Spells in which more than ``delta`` presences fell within ``window`` seconds, wherever these begin.
+
+    Surges that share a reading are one spell. Whether a reading begins a surge
+    shows from the next ``window`` seconds. So readings are handled hour by hour,
+    with those around as context, and a busy site is split over tasks.
+    """
+    hour, span = F.lit(3_600_000_000), window * 1_000_000
+    edge = lambda micros: F.floor((F.col("at") + micros) / hour)
+    seen = readings.where("presence").select("post_id", "site", "ts", _micros("ts").alias("at"))
+    near = seen.withColumn("own", edge(0)).withColumn("hour", F.explode(F.array_distinct(F.array(edge(-span), edge(0), edge(span)))))
+    order = Window.partitionBy("site", "hour").orderBy("at", "post_id")
+    near = near.withColumn("surge", F.coalesce(F.lead("at", delta).over(order) - F.col("at") < span, F.lit(False)))
+    before = F.coalesce(F.max("surge").over(order.rowsBetween(-delta, -1)), F.lit(False))
+    held = near.withColumn("joined", before).where("hour = own AND (surge OR joined)").withColumn("starts", ~F.col("joined"))
+    spells = running_count(held, "site", ["at", "post_id"], "starts", "spell", F.col("own"))
+    return spells.groupBy("site", "spell").agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("presences")).drop("spell")
 
 
 def excursions(readings: DataFrame, warm: float = 25, cold: float = 20, humid: float = 60,

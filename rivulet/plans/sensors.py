@@ -47,6 +47,11 @@ def presence_surge_alerts(spark: SparkSession, root: str) -> DataFrame:
     return S.presence_surge_alerts(S.accepted_readings(_parsed(spark, root)))
 
 
+def presence_surge_spells(spark: SparkSession, root: str) -> DataFrame:
+    """When each site was crowded: spells with more than two presences within a minute, wherever it begins."""
+    return S.presence_surge_spells(S.accepted_readings(_parsed(spark, root)))
+
+
 def alert_table(spark: SparkSession, root: str) -> DataFrame:
     """The four store alerts computed as one batch job over the stored posts."""
     return S.alert_table(S.accepted_readings(_parsed(spark, root)))
@@ -148,6 +153,16 @@ FROM w GROUP BY site, window_start HAVING count(*) FILTER (WHERE presence) > 2
 """
 
 
+PRESENCE_SURGE_SPELLS_SQL = f"""
+WITH r AS (SELECT site, ts, post_id FROM ({READINGS_SQL}) WHERE presence),
+s AS (SELECT *, lead(ts, 2) OVER w - ts < INTERVAL 1 MINUTE AS surge FROM r WINDOW w AS (PARTITION BY site ORDER BY ts, post_id)),
+j AS (SELECT *, coalesce(lag(surge) OVER w, false) OR coalesce(lag(surge, 2) OVER w, false) AS joined
+      FROM s WINDOW w AS (PARTITION BY site ORDER BY ts, post_id)),
+n AS (SELECT *, count(*) FILTER (WHERE NOT joined) OVER (PARTITION BY site ORDER BY ts, post_id ROWS UNBOUNDED PRECEDING) AS spell
+      FROM j WHERE surge OR joined)
+SELECT site, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS presences FROM n GROUP BY site, spell
+"""
+
 STOREROOM_EXCURSIONS_SQL = f"""
 WITH r AS ({READINGS_SQL}),
 m AS (SELECT *, 'hot' AS kind, temperature AS value, temperature > 25 AS breach FROM r

@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from compare import assert_same
+from compare import assert_same, data_dir
 from rivulet.operators import factorization as MF
 from rivulet.operators import ratings as R
 from rivulet.plans import factor as P
@@ -151,3 +151,16 @@ def test_drawn_movies_are_unliked_and_even(spark):
         drawn |= {(r.user_id, r.j) for r in rows}
     assert {j for u, j in drawn if u == 1} == {5}
     assert len(drawn) > 0.9 * sum(12 - len(m) for m in own.values())
+
+
+def test_models_order_held_out_ratings_better_than_popularity(spark):
+    rows = P.recommender_backtest(spark, data_dir("sf0.1")).collect()
+    assert [r.model for r in rows] == ["als", "bpr", "lmf"]
+    for r in rows:
+        assert r.auc > r.popular_auc
+        assert 0 < r.hits <= r.held_out and r.recall == r.hits / r.held_out and r.precision <= r.recall
+
+
+def test_auc_counts_pairs_of_one_user(spark):
+    rows = [(1, True, 3.0), (1, False, 1.0), (1, False, 3.0), (2, True, 0.0), (2, False, 5.0), (3, True, 9.0), (4, False, 9.0)]
+    assert P._auc_by_user(spark.createDataFrame(rows, "user_id long, liked boolean, score double")).first().auc == 1.5 / 3

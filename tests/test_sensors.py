@@ -125,3 +125,30 @@ def test_board_payloads_read_back(spark):
                                                                        "presence"]] * 2
     rows = S.parse_payloads(posts).orderBy("post_id").select("temperature", "pressure", "humidity", "presence", "error")
     assert [tuple(r) for r in rows.collect()] == [(21.5, 1013.25, 40.0, True, None), (None, 990.0, 35.25, False, None)]
+
+
+def test_overlapping_windows_and_spells(spark, root, duck):
+    import random
+    from collections import Counter
+    rng = random.Random(6)
+    base = 1_748_833_200.0  # a full hour
+    times = [("a", base + rng.choice([0, 3590, 7195]) + rng.randrange(200) * rng.choice([1, 10]) / 2, rng.random() < 0.7) for _ in range(160)] + [("b", base, True)] * 3
+    rows = [(i, s, t, p) for i, (s, t, p) in enumerate(times)]
+    readings = spark.createDataFrame(rows, "post_id long, site string, t double, presence boolean").withColumn("ts", F.timestamp_micros((F.col("t") * 1_000_000).cast("long")))
+    windows = Counter((s, int(t // 20) * 20 - back) for s, t, p in times if p for back in (0, 20, 40))
+    got = {(r.site, int(r.window_start.timestamp())): r.presences for r in S.presence_surge_alerts(readings, 60, 2, 20).collect()}
+    assert got == {k: n for k, n in windows.items() if n > 2}
+
+    spells = []
+    for site in "ab":
+        seen = sorted((t, i) for i, s, t, p in rows if p and s == site)
+        surges = [set(range(i, i + 3)) for i in range(len(seen) - 2) if seen[i + 2][0] - seen[i][0] < 60]
+        while surges:
+            spell = surges.pop(0)
+            while surges and spell & surges[0]:
+                spell |= surges.pop(0)
+            spells.append((site, seen[min(spell)][0], seen[max(spell)][0], len(spell)))
+    found = [(r.site, r.started_at.timestamp(), r.ended_at.timestamp(), r.presences) for r in S.presence_surge_spells(readings).collect()]
+    assert len(spells) > 5 and sorted(found) == sorted(spells)
+    assert_same(P.presence_surge_spells(spark, root), duck, P.PRESENCE_SURGE_SPELLS_SQL)
+    assert_same(P.presence_surge_alerts(spark, root), duck, P.PRESENCE_SURGE_ALERTS_SQL)
