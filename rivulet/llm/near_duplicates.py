@@ -1,10 +1,10 @@
 """Groups of near-duplicate documents by MinHash.
 
 Documents with equal shingle sets form a class with one representative. Each
-representative is posted under every value of its signature's first
-coordinates (the prefix: a similar pair agrees on one of them almost surely).
-In each posting list the members are paired only with the list's first
-document; pairs that collide in more than one coordinate join a family. Within a family,
+representative is posted under values of its signature, four coordinates at a
+time, so that only documents with four equal coordinates meet in a posting list.
+All members of a list join its first one in a family: no two that meet are
+parted, and a long list costs as many pairs as it has members. Within a family,
 links are confirmed on the full sets: documents that are already connected
 need no further comparison, so a large group of copies costs few of them.
 """
@@ -23,16 +23,15 @@ from rivulet.llm.components import connected_components
 from rivulet.llm.words import mix, slices, split_words, windows
 from rivulet.session import ship_package, work_path
 
-#: Signature coordinates under which documents are posted. A pair of similarity
-#: 0.8 agrees on none of them with probability 0.2 ** 20.
-COORDINATES = 20
-#: Equal coordinates (a similarity of about 0.3) that make a document part of the family of a
-#: posting list's first document. Two similar documents share most lists, and one of the first
-#: documents there is about as similar to both.
-COLLISIONS = 6
+#: Coordinates of a signature, and how many have to be equal for two documents to meet.
+COORDINATES, MATCHES = 32, 4
+#: Posting lists of each document. A pair of similarity 0.8 shares none with a probability of about
+#: 0.0001; a pair of 0.2, such as two texts with a common passage, shares one with 0.07.
+LISTS = 48
 #: Documents of a family compared in one task; larger families are compared block by block.
 BLOCK = 512
 
+_GROUPS = [np.random.default_rng(k).choice(COORDINATES, MATCHES, replace=False).tolist() for k in range(LISTS)]
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, COORDINATES, dtype=np.uint64)
 
 
@@ -59,7 +58,7 @@ def sketches(documents: DataFrame, size: int) -> DataFrame:
             for part in slices(batch):
                 ids = part.column("doc_id").to_pylist()
                 sets = shingle_sets(part.column("text"), size)
-                keys = [hashlib.md5(s.tobytes() if len(s) else b"empty %d" % i).digest() for i, s in zip(ids, sets)]
+                keys = [hashlib.md5(s.tobytes() if len(s) else f"empty {i}".encode()).digest() for i, s in zip(ids, sets)]
                 sizes = np.array([len(s) for s in sets])
                 signature = np.zeros((len(sets), COORDINATES), dtype=np.int64)
                 if full := np.flatnonzero(sizes).tolist():
@@ -79,14 +78,11 @@ def sketches(documents: DataFrame, size: int) -> DataFrame:
 
 def families(classes: DataFrame) -> DataFrame:
     """Candidate groups of representatives: ``id``, ``component``. Similar documents share one."""
-    postings = classes.where("n_shingles > 0").select("rep", F.posexplode("signature").alias("coordinate", "value"))
-    lists = postings.groupBy("coordinate", "value").agg(F.min("rep").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = postings.join(lists, ["coordinate", "value"]).where("rep <> head").select("rep", "head").distinct()
-    signed = classes.select("rep", "signature")
-    pairs = pairs.join(signed, "rep").join(signed.toDF("head", "of_head"), "head")
-    equal = [(F.col("signature")[k] == F.col("of_head")[k]).cast("int") for k in range(COORDINATES)]
-    near = pairs.where(sum(equal[1:], equal[0]) >= COLLISIONS).select(F.col("rep").alias("a"), F.col("head").alias("b"))
-    found = connected_components(near)
+    keys = F.array(*[F.xxhash64(F.lit(k), *[F.col("signature")[c] for c in group]) for k, group in enumerate(_GROUPS)])
+    postings = classes.where("n_shingles > 0 and rep is not null").select("rep", F.explode(keys).alias("key"))
+    lists = postings.groupBy("key").agg(F.min("rep").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    met = postings.join(lists, "key").where("rep <> head").select(F.col("rep").alias("a"), F.col("head").alias("b")).distinct()
+    found = connected_components(met)
     return found.union(found.select("component", "component").distinct())
 
 
@@ -150,8 +146,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, least: int = 80) -> Dat
 
     Two documents are linked if their sets of distinct ``size``-word shingles
     are at least ``least`` percent alike; groups are the connected components.
-    Null, empty and blank texts are linked with nothing. ``doc_id`` must be a
-    unique integer; other columns are ignored.
+    Null, empty and blank texts are linked with nothing. ``doc_id`` is a unique
+    integer; a document without one only joins those with the same set of
+    shingles, and is kept if none of them has an id. Other columns are ignored.
     """
     spark = documents.sparkSession
     path = work_path(spark, "sketches")
@@ -165,5 +162,5 @@ def near_duplicates(documents: DataFrame, size: int = 5, least: int = 80) -> Dat
     return (
         sketched.select("doc_id", "n_shingles", "set_key")
         .join(by_key.select("set_key", component.alias("component_id")), "set_key")
-        .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )

@@ -44,11 +44,19 @@ def _shapes(words: Words) -> np.ndarray:
 
 
 def features(words: Words) -> list[np.ndarray]:
-    """Feature number of every word, its shape, and the pairs that begin there; a repeated word has a shape of its own."""
+    """Feature number of every word, its shape, and the pairs that begin there; a repeated word has a shape of its own.
+
+    A text's last word pairs with nothing, so that a text has the same features beside any other.
+    """
     shapes = _shapes(words)
+    full = words.counts > 0
     again = np.append(False, words.hashes[1:] == words.hashes[:-1])[: len(shapes)]
+    again[words.first[:-1][full]] = False
     shapes = np.where(again, ~shapes, shapes)
     pairs = [np.append(windows(x, 2), x[-1:]) for x in (words.hashes, shapes)]
+    last = words.first[1:][full] - 1
+    for x, pair in zip((words.hashes, shapes), pairs):
+        pair[last] = x[last]
     salted = (x ^ np.uint64(k) for k, x in enumerate([words.hashes, shapes, *pairs]))
     return [((x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)).astype(np.int64) for x in salted]
 
@@ -111,8 +119,9 @@ def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
                 words = split_words(part.column("text"), lower=False)
                 total = np.full(len(part), float(w[-1]))
                 if len(words.hashes):
-                    sums = np.append(0.0, np.cumsum(sum(w[f].astype(np.float64) for f in features(words))))
-                    total += _SCALE * np.diff(sums[words.first]) / np.maximum(words.counts, 1)
+                    full = words.counts > 0
+                    sums = np.add.reduceat(sum(w[f].astype(np.float64) for f in features(words)), words.first[:-1][full])
+                    total[full] += _SCALE * sums / words.counts[full]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))], ["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")

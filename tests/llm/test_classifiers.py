@@ -3,11 +3,12 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 
-from rivulet.llm import queries, toxicity
+from rivulet.llm import quality_model, queries, toxicity
 
 
 def labelled(table, odd_texts, bad, good, label):
@@ -28,6 +29,16 @@ def test_quality_on_held_out_texts(spark, table, odd_texts):
     assert all(r.predicted == (r.doc_id - n + 1) % 2 for r in rows if r.doc_id >= n and r.held_out)
 
 
+def test_a_text_scores_the_same_beside_any_other(spark):
+    weights = np.random.default_rng(1).normal(size=(1 << quality_model.BITS) + 1).astype(np.float32)
+    texts = ["alpha beta", "beta", "", "gamma delta", None, "delta delta alpha", "alpha beta"]
+    score = lambda rows: {r.doc_id: r.score for r in quality_model.score(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), weights).collect()}
+    rows = list(enumerate(texts))
+    alone = {i: score([(i, t)])[i] for i, t in rows[:4]}
+    assert {i: s for i, s in score(rows).items() if i < 4} == alone
+    assert {i: s for i, s in score(rows[::-1]).items() if i < 4} == alone
+
+
 def test_toxicity_on_held_out_and_disguised_texts(spark, table, odd_texts):
     # The insult is invented for this test.
     toxic = lambda ws, rng: " ".join(ws + [rng.choice(["Grumpel", "grumpels", "GRUMPEL!"])] + ws[:5])

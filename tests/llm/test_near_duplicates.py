@@ -43,6 +43,25 @@ def test_groups_match_all_pairs(spark, table, odd_texts, monkeypatch):
     assert got == brute.near_duplicates(dict(enumerate(texts)), 4)
 
 
+def test_copies_made_of_passages_that_are_also_published_alone(spark, table):
+    rng = random.Random(3)
+    passage = lambda: " ".join(f"w{rng.randrange(9000)}" for _ in range(40))
+    passages = [passage() for _ in range(20)]
+    others = [" ".join(rng.sample(passages, 3) + [passage(), passage()]) for _ in range(60)]
+    both = [" ".join(passages), " ".join(passages) + " and more"]
+    texts = passages + others + both
+    documents = spark.read.parquet(table(texts) + "/documents.parquet")
+    got = by_id(near_duplicates.near_duplicates(documents, size=4), "n_shingles", "component_id", "kept")
+    assert got == brute.near_duplicates(dict(enumerate(texts)), 4)
+    assert got[81][1:] == (80, False)
+
+
+def test_documents_without_id(spark):
+    rows = [(None, "a b c d e"), (None, "f g h i j"), (4, "a b c d e"), (None, ""), (None, None), (5, "")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [(0, 0, True)] * 3 + [(0, 4, False), (4, 4, True), (5, 5, True)]
+
+
 def test_no_documents(spark, table):
     documents = spark.read.parquet(table([]) + "/documents.parquet")
     assert near_duplicates.near_duplicates(documents).count() == 0
