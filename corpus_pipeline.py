@@ -22,9 +22,9 @@ def _free_name(name: str, documents: DataFrame) -> str:
     return name
 
 
-def _only(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents with these ids. The ids grow with the corpus, so the join is a shuffle at every size."""
-    return documents.join(ids.select("doc_id").hint("merge"), "doc_id", "left_semi")
+def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents without these ids; those that have none stay. The ids grow with the corpus, so the join is a shuffle at every size."""
+    return documents.join(ids.select("doc_id").hint("merge"), "doc_id", "left_anti")
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -37,13 +37,13 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, root: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return _only(documents, near_duplicates.near_duplicates(documents).where("kept"))
+    return _without(documents, near_duplicates.near_duplicates(documents).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats items of ``benchmark``."""
     found = decontamination.contamination(documents, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return _only(documents, found.where("not contaminated"))
+    return _without(documents, found.where("contaminated"))
 
 
 def mask_secrets(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
