@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,18 +16,19 @@ NAIVE_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\
 JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
-def parse_json_object(col: str | Column, fields: list[str]) -> Column:
-    """Parse a JSON object reading every field as text; malformed input sets ``_corrupt``.
+def parse_json_object(df: DataFrame, text: Column, fields: list[str], out: str) -> DataFrame:
+    """Add a JSON object's fields, all read as text, as the struct ``out``; malformed input sets its ``_corrupt``.
 
     Reading fields as text keeps numbers and numeric strings alike, so the
-    caller decides what counts as a valid number.
+    caller decides what counts as a valid number. The parse is done in a
+    generator, which keeps later steps from repeating it in each of their columns.
     """
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields]
                           + [T.StructField(CORRUPT, T.StringType())])
-    c = F.col(col) if isinstance(col, str) else col
     # As the only element of an array, an object with anything after it is malformed.
-    parsed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    found = F.when(F.size("_parsed") == 1, F.get("_parsed", F.lit(0)))
+    return df.select("*", F.explode(F.array(parsed)).alias("_parsed")).withColumn(out, found).drop("_parsed")
 
 
 def is_json_object(parsed: Column) -> Column:

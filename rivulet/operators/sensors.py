@@ -42,8 +42,8 @@ def parse_payloads(posts: DataFrame, dedup: bool = True) -> DataFrame:
     if dedup:
         posts = drop_copies(posts, ["post_id"])
     text = F.regexp_replace(F.col("payload"), r"(?i)(:\s*)[+-]?nan(?=\s*[,}])", "$1null")
-    j = parse_json_object(text, MEASURES + ["presence", "presencia"])
-    df = posts.withColumn("_j", j).withColumn("_keys", F.json_object_keys(text))
+    df = parse_json_object(posts, text, MEASURES + ["presence", "presencia"], "_j")
+    df = df.withColumn("_keys", F.json_object_keys(text))
     ok = is_json_object(F.col("_j")) & F.col("payload").isNotNull()
     has_presence = F.coalesce(F.array_contains("_keys", "presence"), F.lit(False))
     flag = F.when(has_presence, F.col("_j.presence")).otherwise(F.col("_j.presencia"))

@@ -29,8 +29,7 @@ def parse_ticks(messages: DataFrame) -> DataFrame:
     not 'yyyy-MM-dd HH:mm:ss[.ffffff]'), 'bad_price' (a price missing, null
     or not a finite number). A zero price is accepted.
     """
-    j = parse_json_object("value", ["timestamp", "omg_eur", "omg_usd"])
-    df = messages.withColumn("_j", j)
+    df = parse_json_object(messages, F.col("value"), ["timestamp", "omg_eur", "omg_usd"], "_j")
     ts = naive_utc_time(F.col("_j.timestamp"))
     eur = finite_number(F.col("_j.omg_eur"))
     usd = finite_number(F.col("_j.omg_usd"))

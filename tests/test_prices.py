@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from rivulet.operators import ticks
 from rivulet.plans import prices as P
+from rivulet.plans import sensors as sensor_plans
 from rivulet.streaming.jobs import read_topic_archive, start_topic_archive
 
 
@@ -116,3 +117,9 @@ def test_archive_keeps_every_record_once(spark, tmp_path):
                             str(tmp_path / "out"), str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
     rows = read_topic_archive(spark, str(tmp_path / "out")).orderBy("kafka_offset").collect()
     assert [(r.key, r.value) for r in rows] == [("k", " Ж "), (None, None), ("", ""), ("k", "first")]
+
+
+def test_each_message_is_parsed_once(spark, root):
+    for job in (P.cross_rates, sensor_plans.actuator_commands):
+        plan = job(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1
