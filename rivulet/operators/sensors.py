@@ -266,6 +266,58 @@ def excursions(readings: DataFrame, warm: float = 25, cold: float = 20, humid: f
                     F.col("first.ts").alias("started_at"), "ended_at", "readings", "worst"))
 
 
+#: How far a measure may move within an hour: the widths of the allowed ranges.
+SUDDEN_LIMITS = {"temperature": 5.0, "humidity": 40.0}
+
+
+def sudden_changes(readings: DataFrame, limits: dict[str, float] | None = None, within: int = 3600) -> DataFrame:
+    """Readings at which a board's measure begins to differ from a recent one by more than its limit.
+
+    A reading is compared with the lowest and the highest value of the same board
+    in the ``within`` seconds before it; of an equal rise and fall the rise counts.
+    A disturbance that lasts gives one row, at its first reading.
+
+    Whether a reading is the first shows from twice that time. So readings are
+    handled in blocks of time, with those shortly before each block as context,
+    and a busy board is split over tasks.
+    """
+    span = within * 1_000_000
+    block = lambda micros: F.floor((F.col("at") + micros) / F.lit(8 * span))
+    measures = F.array(*[F.struct(F.lit(name).alias("measure"), F.col(name).alias("value"), F.lit(float(limit)).alias("limit"))
+                         for name, limit in (limits or SUDDEN_LIMITS).items()])
+    measured = (readings.select("post_id", "site", "device_id", "ts", _micros("ts").alias("at"), F.inline(measures))
+                .where("value IS NOT NULL").withColumn("own", block(0))
+                .withColumn("block", F.explode(F.array_distinct(F.array(block(0), block(2 * span))))))
+    board = Window.partitionBy("site", "device_id", "measure", "block")
+    recent = board.orderBy("at").rangeBetween(-span, -1)
+    rise, fall = (F.round(F.col("value") - edge("value").over(recent), 2) for edge in (F.min, F.max))
+    compared = measured.withColumns({"rise": rise, "fall": fall}).withColumn(
+        "change", F.when(F.col("rise") >= -F.col("fall"), F.col("rise")).otherwise(F.col("fall")))
+    judged = compared.withColumn("sudden", F.coalesce(F.abs("change") > F.col("limit"), F.lit(False)))
+    begun = judged.withColumn("lasting", F.lag("sudden", 1, False).over(board.orderBy("at", "post_id")))
+    return begun.where("block = own AND sudden AND NOT lasting").select(
+        "post_id", "measure", "site", "device_id", "ts", "value", "change")
+
+
+def storeroom_series(readings: DataFrame, window: str = "1 hour") -> DataFrame:
+    """The dashboard's series per site: lowest, highest, mean and last measure of each window, and its presences.
+
+    A site's presences count in all series of the window, also those of readings
+    that lack the measure. One aggregate over the readings gives all series.
+    """
+    def summary(name: str) -> Column:
+        value = F.col(name)
+        last = F.max(F.when(value.isNotNull(), F.struct("ts", "post_id", value.alias("value"))))
+        return F.struct(F.lit(name).alias("series"), F.count(value).alias("readings"), F.min(value).alias("low"),
+                        F.max(value).alias("high"), F.avg(value).alias("mean"), last["value"].alias("last"))
+
+    hourly = readings.groupBy("site", F.window("ts", window).alias("w")).agg(
+        F.array(*[summary(name) for name in ("temperature", "humidity", "pressure")]).alias("series"),
+        F.count_if("presence").alias("presences"))
+    return (hourly.select("site", F.col("w.start").alias("window_start"), "presences", F.inline("series")).where("readings > 0")
+            .select("site", "series", "window_start", "readings", "low", "high", "mean", "last", "presences"))
+
+
 def deadman_table(readings: DataFrame, silence_seconds: int = 3600, as_of: Column | None = None) -> DataFrame:
     """Silences as email alerts; ``value`` is the minutes of silence when the alert is due."""
     return deadman_alerts(readings, silence_seconds, as_of).select(

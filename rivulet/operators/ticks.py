@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.lineproto import point_line
@@ -77,15 +77,19 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return df.groupBy(*keys).agg(best).select(*keys, "_w.*")
 
 
+def series_values(rates: DataFrame) -> DataFrame:
+    """One row per tick and series in which it has a rate: ``poller``, ``tick_ts``, ``series``, ``rate``."""
+    named = F.array(*[F.struct(F.lit(name).alias("series"), F.col(column).alias("rate"))
+                      for name, column in SERIES.items()])
+    return rates.select("poller", "tick_ts", F.inline(named)).where("rate IS NOT NULL")
+
+
 def rate_series(rates: DataFrame, window: str = "1 hour") -> DataFrame:
     """Keyed rates as the dashboard's four series: first, last, lowest, highest and mean rate per window.
 
     Needs one row per poller and tick time; missing rates are left out.
     """
-    named = F.array(*[F.struct(F.lit(name).alias("series"), F.col(column).alias("rate"))
-                      for name, column in SERIES.items()])
-    values = rates.select("poller", "tick_ts", F.inline(named)).where("rate IS NOT NULL")
-    return (values.groupBy("poller", "series", F.window("tick_ts", window).alias("w"))
+    return (series_values(rates).groupBy("poller", "series", F.window("tick_ts", window).alias("w"))
             .agg(F.count(F.lit(1)).alias("ticks"), F.min_by("rate", "tick_ts").alias("first"),
                  F.max_by("rate", "tick_ts").alias("last"), F.min("rate").alias("low"), F.max("rate").alias("high"),
                  F.avg("rate").alias("mean"))
@@ -93,6 +97,30 @@ def rate_series(rates: DataFrame, window: str = "1 hour") -> DataFrame:
                     "high", "mean"))
 
 
+def market_rates(rates: DataFrame) -> DataFrame:
+    """One market rate per series and minute with ticks: the median of every poller's latest rate.
+
+    Needs one row per poller and tick time. A poller's rate holds until its next
+    one, however long that takes. The minutes that have ticks are numbered, so a
+    rate is repeated for those minutes only and not for the whole time between.
+    """
+    minute = F.date_trunc("minute", "tick_ts").alias("minute")
+    latest = (series_values(rates).groupBy("series", "poller", minute)
+              .agg(F.max_by("rate", "tick_ts").alias("rate"), F.max("tick_ts").alias("tick_ts")))
+    in_series = Window.partitionBy("series")
+    minutes = latest.select("series", "minute").distinct().select(
+        "series", "minute", F.row_number().over(in_series.orderBy("minute")).alias("number"),
+        F.count(F.lit(1)).over(in_series).alias("last"))
+    replaced = F.lead("number").over(Window.partitionBy("series", "poller").orderBy("number"))
+    held = latest.join(minutes, ["series", "minute"]).withColumn("until", F.coalesce(replaced - 1, F.col("last")))
+    return (held.select("series", "rate", "tick_ts", F.explode(F.sequence(F.col("number").cast("long"), "until")).alias("number"))
+            .groupBy("series", "number")
+            .agg(F.count(F.lit(1)).alias("pollers"), F.median("rate").alias("rate"), F.min("rate").alias("low"),
+                 F.max("rate").alias("high"), F.min("tick_ts").alias("oldest_at"))
+            .join(minutes, ["series", "number"])
+            .select("series", "minute", "pollers", "rate", "low", "high", "oldest_at"))
+
+
 def rate_keyed_table(rates: DataFrame) -> DataFrame:
     """Rates keyed by (poller, tick_ts); the record with the greatest broker time wins."""
     latest = latest_per_key(rates.select("poller", "tick_ts", "omg_eur", "omg_usd", "eur_usd", "usd_eur",

@@ -78,6 +78,11 @@ def exchange_rate_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return ticks.rate_series(rate_keyed_upsert(spark, root))
 
 
+def market_rate_series(spark: SparkSession, root: str) -> DataFrame:
+    """One rate per minute and series for the whole market, so that one poller's outlier or outage does not show."""
+    return ticks.market_rates(ticks.rate_keyed_table(ticks.accepted_rates(_messages(spark, root))))
+
+
 # --- SQL statements of the same results (DuckDB dialect) ---
 
 _DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -141,14 +146,28 @@ SELECT poller, tick_ts, omg_eur, omg_usd, eur_usd, usd_eur, kafka_ts AS written_
   FROM r) WHERE rn = 1
 """
 
+SERIES_VALUES_SQL = f"""
+WITH k AS ({RATE_KEYED_UPSERT_SQL})
+SELECT poller, tick_ts, 'omgtoeur' AS series, omg_eur AS rate FROM k WHERE omg_eur IS NOT NULL
+UNION ALL SELECT poller, tick_ts, 'omgtousd', omg_usd FROM k WHERE omg_usd IS NOT NULL
+UNION ALL SELECT poller, tick_ts, 'eurtousd', eur_usd FROM k WHERE eur_usd IS NOT NULL
+UNION ALL SELECT poller, tick_ts, 'usdtoeur', usd_eur FROM k WHERE usd_eur IS NOT NULL
+"""
+
 EXCHANGE_RATE_DASHBOARD_SQL = f"""
-WITH k AS ({RATE_KEYED_UPSERT_SQL}),
-v AS (SELECT poller, tick_ts, 'omgtoeur' AS series, omg_eur AS rate FROM k
-      UNION ALL SELECT poller, tick_ts, 'omgtousd', omg_usd FROM k
-      UNION ALL SELECT poller, tick_ts, 'eurtousd', eur_usd FROM k
-      UNION ALL SELECT poller, tick_ts, 'usdtoeur', usd_eur FROM k)
+WITH v AS ({SERIES_VALUES_SQL})
 SELECT poller, series, time_bucket(INTERVAL 1 HOUR, tick_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
        count(*) AS ticks, arg_min(rate, tick_ts) AS first, arg_max(rate, tick_ts) AS last, min(rate) AS low,
        max(rate) AS high, avg(rate) AS mean
-FROM v WHERE rate IS NOT NULL GROUP BY ALL
+FROM v GROUP BY ALL
+"""
+
+MARKET_RATE_SERIES_SQL = f"""
+WITH v AS MATERIALIZED ({SERIES_VALUES_SQL}),
+m AS (SELECT DISTINCT series, time_bucket(INTERVAL 1 MINUTE, tick_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS minute FROM v),
+l AS (SELECT series, minute, poller, arg_max(rate, tick_ts) AS rate, max(tick_ts) AS tick_ts
+      FROM m JOIN v USING (series) WHERE tick_ts < minute + INTERVAL 1 MINUTE GROUP BY series, minute, poller)
+SELECT series, minute, count(*) AS pollers, median(rate) AS rate, min(rate) AS low, max(rate) AS high,
+       min(tick_ts) AS oldest_at
+FROM l GROUP BY series, minute
 """

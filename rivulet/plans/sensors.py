@@ -68,6 +68,11 @@ def storeroom_excursions(spark: SparkSession, root: str) -> DataFrame:
     return S.excursions(S.accepted_readings(_parsed(spark, root)))
 
 
+def sudden_change_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for storeroom boards whose temperature or humidity jumps within an hour, as a door left open makes it."""
+    return S.sudden_changes(S.accepted_readings(_parsed(spark, root)))
+
+
 def sensor_line_protocol(spark: SparkSession, root: str) -> DataFrame:
     return S.sensor_points(readings(spark, root))
 
@@ -179,6 +184,30 @@ FROM n WHERE breach GROUP BY site, device_id, kind, spell
 """
 
 
+SUDDEN_CHANGE_ALERTS_SQL = f"""
+WITH r AS ({READINGS_SQL}),
+m AS (SELECT post_id, site, device_id, ts, 'temperature' AS measure, temperature AS value, 5 AS most FROM r
+      UNION ALL SELECT post_id, site, device_id, ts, 'humidity', humidity, 40 FROM r),
+e AS (SELECT *, round(value - min(value) OVER w, 2) AS rise, round(value - max(value) OVER w, 2) AS fall
+      FROM m WHERE value IS NOT NULL
+      WINDOW w AS (PARTITION BY site, device_id, measure ORDER BY ts
+                   RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)),
+c AS (SELECT *, CASE WHEN rise >= -fall THEN rise ELSE fall END AS change FROM e),
+s AS (SELECT *, coalesce(abs(change) > most, false) AS sudden FROM c),
+p AS (SELECT *, lag(sudden, 1, false) OVER (PARTITION BY site, device_id, measure ORDER BY ts, post_id) AS lasting FROM s)
+SELECT post_id, measure, site, device_id, ts, value, change FROM p WHERE sudden AND NOT lasting
+"""
+
+STOREROOM_DASHBOARD_SQL = f"""
+WITH r AS (SELECT *, time_bucket(INTERVAL 1 HOUR, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start FROM ({READINGS_SQL})),
+m AS (SELECT *, 'temperature' AS series, temperature AS value FROM r UNION ALL SELECT *, 'humidity', humidity FROM r
+      UNION ALL SELECT *, 'pressure', pressure FROM r)
+SELECT site, series, window_start, count(value) AS readings, min(value) AS low, max(value) AS high, avg(value) AS mean,
+       arg_max(value, (ts, post_id)) FILTER (WHERE value IS NOT NULL) AS last, count(*) FILTER (WHERE presence) AS presences
+FROM m GROUP BY site, series, window_start HAVING count(value) > 0
+"""
+
+
 # --- Streaming replays ---
 
 def _replay(spark: SparkSession, root: str, *outputs: str) -> str:
@@ -211,6 +240,11 @@ def live_presence_stream(spark: SparkSession, root: str) -> DataFrame:
     return SS.read_presence(spark, _replay(spark, root, "counters_ts", "counters_received_at"))
 
 
+def storeroom_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The monitoring dashboard's hourly series per storeroom, read from the stream's stored readings."""
+    return SS.read_dashboard(spark, _replay(spark, root))
+
+
 def silence_revision_stream(spark: SparkSession, root: str) -> DataFrame:
     """Dead-man alerts, taken back where late readings show that the boards had kept measuring."""
     return SS.read_silences(spark, _replay(spark, root, "silences"))

@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def message_rows(records: DataFrame) -> DataFrame:
+    """Kafka's own record columns, shaped like the stored message tables (key and value as text)."""
+    return records.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+                          "topic", F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+                          F.col("timestamp").alias("kafka_ts"))
+
+
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
-    """A topic as records shaped like the stored message tables (key and value as text)."""
+    """A topic as message rows (see ``message_rows``)."""
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    return raw.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
-                      "topic", F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
-                      F.col("timestamp").alias("kafka_ts"))
+    return message_rows(raw)
 
 
 def socket_stream(spark: SparkSession, host: str, port: int, source: str = "socket") -> DataFrame:

@@ -311,6 +311,11 @@ def read_readings(spark: SparkSession, out: str) -> DataFrame:
     return _current(spark, out).join(read_counter(spark, out, "ts", "presences"), "post_id")
 
 
+def read_dashboard(spark: SparkSession, out: str) -> DataFrame:
+    """Hourly series per site from all readings stored so far; late ones count in the hour they were measured."""
+    return S.storeroom_series(_current(spark, out))
+
+
 def read_presence(spark: SparkSession, out: str) -> DataFrame:
     """Every reading with the site's counter as shown on its arrival and as corrected by late readings."""
     shown = read_counter(spark, out, "received_at", "shown")

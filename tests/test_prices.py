@@ -102,6 +102,21 @@ def test_dashboard_against_sql(spark, root, duck):
     assert_same(P.exchange_rate_dashboard(spark, root), duck, P.EXCHANGE_RATE_DASHBOARD_SQL)
 
 
+def test_market_rates(spark, root, duck):
+    assert_same(P.market_rate_series(spark, root), duck, P.MARKET_RATE_SERIES_SQL, digits=9)
+    # Made-up rates: a poller without a name, one that falls silent for years and one with a single price.
+    made = [("a", "1999-01-01 00:00:10", 1.0, 9.0), ("a", "1999-01-01 00:00:50", 2.0, None),
+            (None, "2025-06-02 10:00:00", 6.0, None), ("b", "2025-06-02 10:01:59", 4.0, None)]
+    rates = spark.createDataFrame(made, "poller string, t string, omg_eur double, omg_usd double").select(
+        "poller", F.to_timestamp("t").alias("tick_ts"), "omg_eur", "omg_usd",
+        F.lit(None).cast("double").alias("eur_usd"), F.lit(None).cast("double").alias("usd_eur"))
+    rows = ticks.market_rates(rates).orderBy("series", "minute").collect()
+    assert [(r.series, r.minute.minute, r.pollers, r.rate, r.low, r.high, r.oldest_at.year) for r in rows] == [
+        ("omgtoeur", 0, 1, 2.0, 2.0, 2.0, 1999), ("omgtoeur", 0, 2, 4.0, 2.0, 6.0, 1999),
+        ("omgtoeur", 1, 3, 4.0, 2.0, 6.0, 1999), ("omgtousd", 0, 1, 9.0, 9.0, 9.0, 1999)]
+    assert ticks.market_rates(rates.limit(0)).count() == 0
+
+
 def test_archive_keeps_every_record_once(spark, tmp_path):
     time = datetime.datetime(2025, 6, 2)
     # Made-up records: a redelivery, a tombstone, an empty text and one place taken by both feeds.

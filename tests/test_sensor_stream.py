@@ -52,6 +52,11 @@ def test_every_order_of_slices_with_restarts(spark, small_root, tmp_path, order)
     silences = S.silence_revisions(S.accepted_readings(S.parse_payloads(posts)))
     assert rows(SS.read_silences(spark, out), *silences.columns) == rows(silences, *silences.columns)
     assert_same(SS.read_presence(spark, out), duck_for(small_root), P.LIVE_PRESENCE_SQL)
+    assert_same(SS.read_dashboard(spark, out), duck_for(small_root), P.STOREROOM_DASHBOARD_SQL)
+
+
+def test_dashboard_of_a_replay_against_sql(spark, root, duck):
+    assert_same(P.storeroom_dashboard(spark, root), duck, P.STOREROOM_DASHBOARD_SQL)
 
 
 def test_revised_silences_against_sql(spark, root, duck):

@@ -152,3 +152,25 @@ def test_overlapping_windows_and_spells(spark, root, duck):
     assert len(spells) > 5 and sorted(found) == sorted(spells)
     assert_same(P.presence_surge_spells(spark, root), duck, P.PRESENCE_SURGE_SPELLS_SQL)
     assert_same(P.presence_surge_alerts(spark, root), duck, P.PRESENCE_SURGE_ALERTS_SQL)
+
+
+def test_sudden_changes(spark, root, duck):
+    assert_same(P.sudden_change_alerts(spark, root), duck, P.SUDDEN_CHANGE_ALERTS_SQL)
+    import random
+    rng = random.Random(3)
+    base, level, made = 1_748_833_200, 2000, []
+    for i in range(600):  # made-up hundredths of a degree, with jumps and ties in time, over two days
+        level = rng.choice([level, level, level + rng.randrange(-300, 300), 2000, 2500])
+        made.append((i, rng.choice(["a", None]), "d", base + 300 * rng.randrange(576), None if rng.random() < 0.1 else level / 100))
+    readings = spark.createDataFrame(made, "post_id long, site string, device_id string, t long, temperature double").withColumn("ts", F.timestamp_seconds("t"))
+    want = []
+    for site in ("a", None):
+        lasting, board = False, sorted((t, i, round(v * 100)) for i, s, _, t, v in made if s == site and v is not None)
+        for t, i, v in board:
+            moves = [v - w for u, _, w in board if t - 3600 <= u < t]
+            change = max(moves, key=lambda m: (abs(m), m), default=0)
+            if abs(change) > 500 and not lasting:
+                want.append((i, change / 100))
+            lasting = abs(change) > 500
+    got = S.sudden_changes(readings, {"temperature": 5.0}).collect()
+    assert len(want) > 20 and sorted((r.post_id, r.change) for r in got) == sorted(want)
