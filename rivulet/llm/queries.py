@@ -91,7 +91,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic; a fifth of the labels is held out to measure that."""
     documents, held_out = _documents(spark, root), _remainder(5) == 0
     sample = quality_model.labelled_sample(documents, spark.read.parquet(f"{root}/labels.parquet"), "toxic", ~held_out, toxicity.SAMPLE)
-    scored = toxicity.score(documents, toxicity.train(sample))
+    scored = toxicity.score(documents, toxicity.train(sample, documents))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm.words import prefix_hashes, slices, split_words, text_bytes, windows
@@ -25,7 +26,7 @@ from rivulet.session import ship_package
 
 #: Labelled texts to learn from at most.
 SAMPLE = 20_000
-#: Lengths of word beginnings, in bytes.
+#: Lengths of word beginnings, in bytes. Shorter words count as a whole.
 SIZES = (4, 5, 6, 7, 8, 9, 10)
 
 #: Letters that a digit or sign may stand for.
@@ -33,9 +34,11 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
-#: Candidates for a disguise: a sign inside a word, a letter three times in a row, or letters spaced out.
+#: Candidates for a disguise: letters spaced out, or a word with a digit or sign next to a letter or with a letter
+#: three times in a row. Each word is looked through once, however long it is.
 _DISGUISED = re.compile(
-    r"(?<![^\W\d_])[^\W\d_](?:[ .*_-][^\W\d_](?![^\W\d_])){2,}|\b\w*(?:[A-Za-z][013457899@$!|]+|[013457@$!|]+[A-Za-z]|([A-Za-z])\2\2)[\w@$!|]*".replace(r"\2\2", r"\1\1")
+    r"(?<![^\W\d_])[^\W\d_](?:[ .*_-][^\W\d_](?![^\W\d_])){2,}"
+    r"|(?<![\w@$!|])(?=[\w@$!|]*?(?:[A-Za-z][01345789@$!|]|[013457@$!|][A-Za-z]|([A-Za-z])\1\1))[\w@$!|]++"
 )
 
 
@@ -93,6 +96,24 @@ def letter_pairs(texts: pa.Array) -> np.ndarray:
     return np.bincount(at[:-1] * 27 + at[1:], minlength=729).reshape(27, 27)
 
 
+def count_letters(documents: DataFrame) -> np.ndarray:
+    """``letter_pairs`` of all documents, from 1 on; Spark adds up 729 numbers for each partition."""
+    ship_package(documents.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(729, dtype=np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                total += letter_pairs(part.column("text")).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(729), pa.int32()), pa.array(total)], ["pair", "n"])
+
+    counts = documents.select("text").mapInArrow(run, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = np.ones(729)
+    for row in counts.collect():
+        pairs[row.pair] += row.n
+    return pairs.reshape(27, 27)
+
+
 def text_marks(texts: pa.Array, restore: Restorer) -> tuple[np.ndarray, np.ndarray]:
     """All word beginnings of the texts, restored words included, and the row of each."""
     rows, restored = [], []
@@ -104,19 +125,18 @@ def text_marks(texts: pa.Array, restore: Restorer) -> tuple[np.ndarray, np.ndarr
     for source, names in ((texts, None), (pa.array(restored, pa.string()), np.array(rows, dtype=np.int64))):
         words = split_words(source, between=~_LETTER)
         owner = words.owner() if names is None else names[words.owner()]
+        short = np.flatnonzero(words.ends - words.starts < SIZES[0])
+        marks.append(words.hashes[short])
+        owners.append(owner[short])
         for at, hashes in prefix_hashes(words, SIZES):
             marks.append(hashes)
             owners.append(owner[at])
     return np.concatenate(marks), np.concatenate(owners)
 
 
-def learn(table: pa.Table) -> Lexicon:
+def learn(table: pa.Table, pairs: np.ndarray) -> Lexicon:
     """Learn the marks from a table of ``text`` and ``label``. Of near copies about one counts."""
-    pairs, families = np.ones((27, 27)), set()
-    for batch in table.to_batches():
-        for part in slices(batch):
-            pairs += letter_pairs(part.column("text"))
-    restore, held = Restorer(pairs), {0: [], 1: []}
+    restore, held, families = Restorer(pairs), {0: [], 1: []}, set()
     for batch in table.to_batches():
         for part in slices(batch):
             words = split_words(part.column("text"))
@@ -152,17 +172,21 @@ def _marks_of(toxic: list[np.ndarray], others: list[np.ndarray], pairs: np.ndarr
     return Lexicon(marks[chosen], n_toxic[chosen] / (n_toxic[chosen] + n_other[chosen] + 0.5), min(0.45, float(rest)), pairs)
 
 
-def train(sample: DataFrame) -> Lexicon:
-    """Learn a lexicon in one task from a bounded sample of ``text`` and ``label``."""
+def train(sample: DataFrame, documents: DataFrame | None = None) -> Lexicon:
+    """Learn a lexicon in one task from a bounded sample of ``text`` and ``label``.
+
+    The character model that restores words is counted over all ``documents`` (by default the sample).
+    """
     ship_package(sample.sparkSession)
+    pairs = count_letters(sample if documents is None else documents)
 
     def fit(table: pa.Table) -> pa.Table:
-        found = learn(table.sort_by("doc_id"))
+        found = learn(table.sort_by("doc_id"), pairs)
         return pa.table({k: pa.array([np.asarray(getattr(found, k)).tobytes()], pa.binary()) for k in ("marks", "shares", "rest", "pairs")})
 
     row = sample.groupBy().applyInArrow(fit, "marks binary, shares binary, rest binary, pairs binary").first()
     if row is None:
-        return _marks_of([], [], np.ones((27, 27)))
+        return _marks_of([], [], pairs)
     return Lexicon(np.frombuffer(row.marks, np.uint64), np.frombuffer(row.shares), float(np.frombuffer(row.rest)[0]), np.frombuffer(row.pairs).reshape(27, 27))
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -49,14 +50,29 @@ def test_toxicity_on_held_out_and_disguised_texts(spark, table, odd_texts):
     assert all(0 <= r.score < 0.5 for i, r in rows.items() if i < n - 3)
 
 
-@pytest.mark.parametrize("word, read", [("1d10t", "idiot"), ("tr@sh", "trash"), ("m o r o n", "moron"), ("loooser", "loser")])
+@pytest.mark.parametrize("word, read", [("1d10t", "idiot"), ("tr@sh", "trash"), ("m o r o n", "moron"), ("loooser", "loser"), ("$cum", "scum"), ("!diot", "idiot")])
 def test_disguised_words_are_read(word, read):
     pairs = toxicity.letter_pairs(pa.array(["idiot trash moron loser scum the other words of a text "] * 50))
     restore = toxicity.Restorer(pairs)
-    assert toxicity._DISGUISED.search(f"the {word} is")
+    assert toxicity._DISGUISED.search(f"the {word} is")[0] == word
     assert restore(word) == read
 
 
+def test_short_and_signed_insults(spark, table, odd_texts):
+    # The insult is invented for this test; it has three letters.
+    toxic = lambda ws, rng: " ".join(ws + [rng.choice(["sab", "Sab", "SAB!"])] + ws[:5])
+    root, n = labelled(table, odd_texts + ["mirea $ab", "sola s@b, tonau"], toxic, lambda ws, rng: " ".join(ws), "toxic")
+    rows = {r.doc_id: r.predicted for r in queries.toxicity_scores(spark, root).collect()}
+    assert (rows[n - 2], rows[n - 1]) == (1, 1) and not any(rows[i] for i in range(n - 2))
+
+
+def test_long_runs_are_read_in_linear_time():
+    start = time.perf_counter()
+    for text in ("01" * 500_000, "a" * 1_000_000, "a b" * 300_000, "$!" * 500_000 + "x", "a." * 500_000):
+        sum(1 for _ in toxicity._DISGUISED.finditer(text))
+    assert time.perf_counter() - start < 10
+
+
 def test_models_without_labels(spark, table):
     root = table(["some text", None], labels=([], "doc_id long, quality int, toxic int"))
     for job in (queries.quality_scores, queries.toxicity_scores):

@@ -1,5 +1,6 @@
 """Contamination, quality rules, secrets and mixing against plain Python."""
 
+import math
 import random
 
 from brute import contamination, rule_counts, secrets, sha
@@ -85,6 +86,29 @@ def test_mix_meets_targets(spark, table, odd_texts):
     assert all(target[s] <= 2 * size[s] + 1e-6 and abs(taken[s] - target[s]) <= 0.02 * target[s] for s in target)
 
 
+def test_tilts_solve_for_the_targets(spark):
+    rng = random.Random(8)
+    sizes = {s: [int(rng.lognormvariate(5, 1.5)) + 1 for _ in range(300)] + [90_000] * (s == "b") for s in "abcdef"}
+    shares = dict(zip("abcdef", (0.02, 0.4, 1.0, 1.3, 1.99, 2.0)))
+    counts = spark.createDataFrame([(s, n, 1) for s, ns in sizes.items() for n in ns] + [("empty", 0, 3)], "source string, size long, documents long")
+    targets = spark.createDataFrame([(s, sum(ns), shares[s] * sum(ns)) for s, ns in sizes.items()] + [("empty", 0, 0.0)], "source string, source_size long, target double")
+    tilts = {r.source: r.tilt for r in mixing.balance(counts, targets).collect()}
+    assert tilts["empty"] == 0 and tilts["a"] < tilts["b"] < 0 < tilts["d"] < tilts["e"] < tilts["f"]
+    for s, ns in sizes.items():
+        words = sum(n * math.exp(min(tilts[s] * n, math.log(2))) for n in ns)
+        assert abs(words - shares[s] * sum(ns)) <= 1e-5 * words
+
+
+def test_rows_without_an_id_count_each(spark):
+    rows = [(None, f"{'w ' * (i % 50)}{i}", f"s{i % 2}") for i in range(2000)] + [(1, "same row", "s0")] * 3
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(mixed) == len(rows)
+    for source in ("s0", "s1"):
+        of = [r for r in mixed if r.source == source]
+        assert abs(sum(r.taken for r in of) - of[0].target) <= 0.03 * of[0].target
+    assert mixing.mix(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
 def test_targets_stop_at_twice_the_source(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), ("c", 900), (None, 0)], "source string, size long")
     got = {r.source: round(r.target, 6) for r in mixing.source_targets(sizes).collect()}
