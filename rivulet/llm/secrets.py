@@ -33,6 +33,11 @@ class Rule:
     least: int = 1
     needs: tuple[str, ...] = ()
 
+    @property
+    def key(self) -> str:
+        """Name and version, as the ledger has them."""
+        return f"{self.name}:{self.version}"
+
 
 #: Assignments to a secret's name, access keys and long hexadecimal strings.
 BASE_RULES = (
@@ -44,7 +49,7 @@ BASE_RULES = (
 #: Formats that public services document for their credentials.
 SERVICE_RULES = (
     Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----", 0, 1, ("PRIVATE KEY",)),
-    Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 1, ("eyJ",)),
+    Rule("web_token", 2, r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]+", 0, 1, ("eyJ",)),
     Rule("github", 1, r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 1, ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
     Rule("url_login", 1, r"[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,200}:([^\s:/@]{3,200})@", 1, 3, ("://",)),
 )
@@ -76,41 +81,57 @@ def text_address(text: Column) -> Column:
 
 
 def scan_texts(blobs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """Findings of all ``rules`` in each text: ``blob``, ``findings``."""
+    """Findings in each text of those ``rules`` whose keys it lists: ``blob``, ``rules``, ``findings``."""
     ship_package(blobs.sparkSession)
     kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compiled = [(r, _compiled(r)) for r in rules]
+        compiled = {r.key: (r, _compiled(r)) for r in rules}
         for batch in batches:
             found = [
-                [{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(text.as_py() or "", compiled)]
-                for text in batch.column("text")
+                [{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(text.as_py() or "", [compiled[key] for key in wanted.as_py()])]
+                for text, wanted in zip(batch.column("text"), batch.column("rules"))
             ]
-            yield pa.RecordBatch.from_arrays([batch.column("blob"), pa.array(found, pa.list_(kind))], ["blob", "findings"])
+            yield pa.RecordBatch.from_arrays([batch.column("blob"), batch.column("rules"), pa.array(found, pa.list_(kind))], ["blob", "rules", "findings"])
 
-    return blobs.select("blob", "text").mapInArrow(scan, f"blob binary, findings array<{FINDING}>")
+    return blobs.select("blob", "rules", "text").mapInArrow(scan, f"blob binary, rules array<string>, findings array<{FINDING}>")
 
 
 def update_ledger(versions: DataFrame, rules: tuple[Rule, ...], ledger: DataFrame | None = None) -> DataFrame:
-    """New ledger rows ``blob``, ``rule_set``, ``findings`` for texts not yet scanned with these rule versions.
+    """New ledger rows ``blob``, ``rules``, ``findings`` for pairs of a text and a rule version that ``ledger`` lacks.
 
-    ``versions`` has a ``path`` and a ``text`` for every version of a file. Of
-    the paths that share a text one is read. A ledger row covers the rules
-    named with their versions in ``rule_set``.
+    ``versions`` has a ``path`` and a ``text`` for every version of a file. Paths
+    may be null or repeat. Of the paths that share a text one is read, and only
+    for the rules that the text was not scanned with: these are listed in
+    ``rules``. Append the new rows to the ledger.
     """
-    rule_set = ",".join(f"{r.name}:{r.version}" for r in rules)
     texts = versions.select("path", "text", text_address(F.col("text")).alias("blob"))
-    blobs = texts.select("path", "blob")
+    current = F.array(*[F.lit(r.key) for r in rules])
+    unseen = texts.groupBy("blob").agg(F.min("path").alias("first")).withColumn("rules", current)
     if ledger is not None:
-        blobs = blobs.join(ledger.where(F.col("rule_set") == rule_set), "blob", "left_anti")
-    unseen = blobs.groupBy("blob").agg(F.min("path").alias("path"))
-    return scan_texts(texts.join(unseen, ["path", "blob"]), rules).withColumn("rule_set", F.lit(rule_set)).dropDuplicates(["blob"])
+        scanned = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("scanned"))
+        missing = F.array_except(current, F.coalesce("scanned", F.array().cast("array<string>")))
+        unseen = unseen.join(scanned, "blob", "left").select("blob", "first", missing.alias("rules")).where(F.size("rules") > 0)
+    one = texts.join(unseen, "blob").where(F.col("path").eqNullSafe(F.col("first")))
+    return scan_texts(one, rules).dropDuplicates(["blob"])
+
 
+def with_findings(documents: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...], name: str = "findings") -> DataFrame:
+    """All rows and columns of ``documents`` with what the current ``rules`` found in ``text``, by start and rule.
 
-def findings_by_path(versions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Every path with the findings in its text, from all ledger rows of that text."""
-    blobs = versions.select("path", text_address(F.col("text")).alias("blob"))
-    return blobs.join(ledger.select("blob", "findings"), "blob", "left").select(
-        "path", F.coalesce("findings", F.array().cast(f"array<{FINDING}>")).alias("findings")
-    )
+    What earlier versions of a rule found is left out.
+    """
+    keys = F.create_map(*[F.lit(x) for r in rules for x in (r.name, r.key)])
+    order = F.create_map(*[F.lit(x) for n, r in enumerate(rules) for x in (r.name, n)])
+    valid = F.filter("findings", lambda f: F.array_contains("rules", F.element_at(keys, f["kind"])))
+    ranked = F.transform(valid, lambda f: F.struct(f["start"].alias("start"), F.element_at(order, f["kind"]).alias("order"), f.alias("finding")))
+    found = (ledger.where(F.size("findings") > 0).groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list(ranked))).alias("ranked"))
+             .select(F.col("blob").alias("_blob"), F.col("ranked.finding").alias("_found")))
+    nothing = F.array().cast(f"array<{FINDING}>")
+    return documents.join(found.hint("merge"), text_address(F.col("text")) == F.col("_blob"), "left").select(
+        *[documents[c] for c in documents.columns], F.coalesce("_found", nothing).alias(name))
+
+
+def findings_by_path(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + SERVICE_RULES) -> DataFrame:
+    """``path`` and ``findings`` of every row of ``versions``."""
+    return with_findings(versions.select("path", "text"), ledger, rules).select("path", "findings")

@@ -41,3 +41,20 @@ def test_stages(spark, table, odd_texts):
 def test_run_on_the_stored_table(spark, small_root):
     columns = corpus_pipeline.run(spark, small_root).columns
     assert columns[-2:] == ["taken", "copies"]
+
+
+def test_rows_without_an_id_and_repeated_rows(spark, table):
+    rng = random.Random(5)
+    draw = lambda n: " ".join(rng.choice("bdfklmnprst") + rng.choice("aeiou") + rng.choice("lnrs") + rng.choice("aeiou") for _ in range(n))
+    # The credential is invented for this test.
+    root = table([draw(40) for _ in range(30)], labels=([], "doc_id long, quality int, toxic int"), benchmark=([], "item_id long, text string"))
+    documents = spark.read.parquet(f"{root}/documents.parquet")
+    extra = [(None, draw(30) + " password: hunter22", "en", None, 9), (None, None, None, None, None), (None, draw(50), "en", "s1", 9)]
+    documents = documents.union(spark.createDataFrame(extra, documents.schema)).union(documents.where("doc_id = 3"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, documents, root).write.parquet(f"{root}/{name}")
+        documents = spark.read.parquet(f"{root}/{name}")
+        assert documents.count() == 34
+    assert documents.where("doc_id is null and text like '%[assign]%'").count() == 1
+    mixed = corpus_pipeline.mix_sources(spark, documents, root)
+    assert mixed.where("doc_id = 3").count() <= 2 and mixed.count() <= 33

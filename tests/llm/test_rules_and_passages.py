@@ -2,11 +2,12 @@
 
 import math
 import random
+import time
 
 from brute import contamination, rule_counts, secrets, sha
 
 from rivulet.llm import mixing, queries, quality_rules
-from rivulet.llm.secrets import BASE_RULES, Rule, update_ledger
+from rivulet.llm.secrets import BASE_RULES, SERVICE_RULES, Rule, findings_by_path, update_ledger
 
 
 def by_id(frame, *columns):
@@ -74,6 +75,29 @@ def test_ledger_scans_only_what_is_new(spark):
     assert update_ledger(new, (Rule("other", 1, "x"),), ledger).count() == 3
 
 
+def test_a_new_rule_version_is_the_only_one_scanned(spark):
+    # The credentials are made up for this test.
+    rows = [("a", "xx token=abcdef zz"), ("b", "xx token=abcdef zz"), (None, "zz password=ghijkl"), (None, None), ("c", "plain")]
+    files = spark.createDataFrame(rows, "path string, text string")
+    first, second = Rule("mark", 1, "xx"), Rule("mark", 2, "zz")
+    ledger = update_ledger(files, (*BASE_RULES, first))
+    assert ledger.count() == 4 and update_ledger(files, (*BASE_RULES, first), ledger).count() == 0
+    more = update_ledger(files, (*BASE_RULES, second), ledger)
+    assert {tuple(r.rules) for r in more.collect()} == {("mark:2",)}
+    found = findings_by_path(files, ledger.union(more), (*BASE_RULES, second)).collect()
+    spans = sorted((r.path or "", [(f.kind, f.start, f.end) for f in r.findings]) for r in found)
+    both = [("assign", 3, 15), ("mark", 16, 18)]
+    assert spans == [("", []), ("", [("mark", 0, 2), ("assign", 3, 18)]), ("a", both), ("b", both), ("c", [])]
+    assert findings_by_path(files.limit(0), ledger).count() == update_ledger(files.limit(0), BASE_RULES).count() == 0
+
+
+def test_long_runs_are_scanned_in_linear_time(spark):
+    files = spark.createDataFrame([("a", "eyJ" * 300_000), ("b", "0f" * 400_000), ("c", "AKIA" * 200_000)], "path string, text string")
+    start = time.perf_counter()
+    found = {r.path: len(r.findings) for r in findings_by_path(files, update_ledger(files, BASE_RULES + SERVICE_RULES)).collect()}
+    assert found == {"a": 0, "b": 1, "c": 1} and time.perf_counter() - start < 30
+
+
 def test_mix_meets_targets(spark, table, odd_texts):
     texts = odd_texts + ["w " * (5 + i % 40) for i in range(3000)] + ["long " * 20000]
     rows = mixing.mix(spark.read.parquet(table(texts) + "/documents.parquet")).collect()
