@@ -2,7 +2,9 @@
 
 Each stage takes all documents that the one before kept and returns documents
 with the same columns; the last adds how much of each to train on. Stages are
-written as Parquet, so a failed run can go on from the last finished one.
+written as Parquet, so a failed run can go on from the last finished one. Rows
+without an id are documents of their own; rows that repeat an id are one document,
+which stays or goes as a whole.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, root: str) -> DataFram
     labels = spark.read.parquet(f"{root}/labels.parquet")
     sample = quality_model.labelled_sample(documents, labels, "toxic", F.lit(True), toxicity.SAMPLE)
     name = _free_name("score", documents)
-    return toxicity.score(documents, toxicity.train(sample), tuple(documents.columns), name).where(F.col(name) < 0.5).drop(name)
+    return toxicity.score(documents, toxicity.train(sample, documents), tuple(documents.columns), name).where(F.col(name) < 0.5).drop(name)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -48,21 +50,21 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, root: str) -> D
 
 def mask_secrets(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Put the kind of secret in place of every secret; ``n_chars`` follows the new text."""
-    versions = documents.select(F.col("doc_id").alias("path"), "text")
-    ledger = secrets.update_ledger(versions, secrets.BASE_RULES + secrets.SERVICE_RULES)
+    rules = secrets.BASE_RULES + secrets.SERVICE_RULES
+    ledger = secrets.update_ledger(documents.select(F.col("doc_id").alias("path"), "text"), rules)
     name = _free_name("findings", documents)
-    found = secrets.findings_by_path(versions, ledger).where(F.size("findings") > 0).toDF("doc_id", name)
-    clean = F.when(F.col(name).isNotNull(), masked(F.col("text"), F.col(name))).otherwise(F.col("text"))
-    joined = documents.join(found.hint("merge"), "doc_id", "left").withColumn("text", clean)
+    found = F.size(name) > 0
+    joined = secrets.with_findings(documents, ledger, rules, name)
+    joined = joined.withColumn("text", F.when(found, masked(F.col("text"), F.col(name))).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col(name).isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast("long"))
+        joined = joined.withColumn("n_chars", F.when(found, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
     return joined.select(documents.columns)
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """The documents to train on, with the words to take of each (``taken``) and how many ``copies`` that is."""
-    taken = mixing.mix(documents).where("taken > 0").select("doc_id", "taken", "copies")
-    return documents.drop("taken", "copies").join(taken.hint("merge"), "doc_id")
+    taken = mixing.taken_documents(documents.drop("taken", "copies")).where("taken > 0")
+    return taken.select("document.*", "taken", "copies")
 
 
 STAGES = [
