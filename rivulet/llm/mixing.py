@@ -21,6 +21,8 @@ from rivulet.session import work_path
 WEIGHTS = (5, 2, 1)
 #: Newton steps at most, and how near to its target a source has to come. Five to twelve steps are usual.
 NEWTON_STEPS, NEAR = 60, 1e-6
+#: Pairs of source and size summed in one task. Most corpora have fewer, so a step needs no shuffle.
+PAIRS_PER_TASK = 1_000_000
 
 
 def text_size(text: Column) -> Column:
@@ -106,6 +108,7 @@ def taken_documents(documents: DataFrame, total: float = 1.5, most: float = 2.0,
     path = work_path(spark, "mix-sizes")
     documents.select("source", size).groupBy("source", "size").agg(F.count(F.lit(1)).alias("documents")).write.parquet(path)
     counts = spark.read.parquet(path)
+    counts = counts.coalesce(counts.count() // PAIRS_PER_TASK + 1)
     targets = source_targets(counts.select("source", (F.col("size") * F.col("documents")).alias("size")), total, most)
     tilts = balance(counts, targets, most).withColumnRenamed("source", "of")
 

@@ -116,22 +116,31 @@ def update_ledger(versions: DataFrame, rules: tuple[Rule, ...], ledger: DataFram
     return scan_texts(one, rules).dropDuplicates(["blob"])
 
 
+def _current_findings(ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """``_blob`` and ``_found`` of the texts in which the current rules found something, by start and rule."""
+    keys = F.create_map(*[F.lit(x) for r in rules for x in (r.name, r.key)])
+    order = F.create_map(*[F.lit(x) for n, r in enumerate(rules) for x in (r.name, n)])
+    valid = F.filter("findings", lambda f: F.array_contains("rules", F.element_at(keys, f["kind"])))
+    ranked = F.transform(valid, lambda f: F.struct(f["start"].alias("start"), F.element_at(order, f["kind"]).alias("order"), f.alias("finding")))
+    return (ledger.where(F.size("findings") > 0).groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list(ranked))).alias("ranked"))
+            .select(F.col("blob").alias("_blob"), F.col("ranked.finding").alias("_found")))
+
+
+def _listed(name: str) -> Column:
+    return F.coalesce("_found", F.array().cast(f"array<{FINDING}>")).alias(name)
+
+
 def with_findings(documents: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...], name: str = "findings") -> DataFrame:
     """All rows and columns of ``documents`` with what the current ``rules`` found in ``text``, by start and rule.
 
     What earlier versions of a rule found is left out.
     """
-    keys = F.create_map(*[F.lit(x) for r in rules for x in (r.name, r.key)])
-    order = F.create_map(*[F.lit(x) for n, r in enumerate(rules) for x in (r.name, n)])
-    valid = F.filter("findings", lambda f: F.array_contains("rules", F.element_at(keys, f["kind"])))
-    ranked = F.transform(valid, lambda f: F.struct(f["start"].alias("start"), F.element_at(order, f["kind"]).alias("order"), f.alias("finding")))
-    found = (ledger.where(F.size("findings") > 0).groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list(ranked))).alias("ranked"))
-             .select(F.col("blob").alias("_blob"), F.col("ranked.finding").alias("_found")))
-    nothing = F.array().cast(f"array<{FINDING}>")
+    found = _current_findings(ledger, rules)
     return documents.join(found.hint("merge"), text_address(F.col("text")) == F.col("_blob"), "left").select(
-        *[documents[c] for c in documents.columns], F.coalesce("_found", nothing).alias(name))
+        *[documents[c] for c in documents.columns], _listed(name))
 
 
 def findings_by_path(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + SERVICE_RULES) -> DataFrame:
-    """``path`` and ``findings`` of every row of ``versions``."""
-    return with_findings(versions.select("path", "text"), ledger, rules).select("path", "findings")
+    """``path`` and ``findings`` of every row of ``versions``. Texts are joined by address and not moved."""
+    addressed = versions.select("path", text_address(F.col("text")).alias("_blob"))
+    return addressed.join(_current_findings(ledger, rules), "_blob", "left").select("path", _listed("findings"))
