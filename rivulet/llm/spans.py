@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rivulet.llm.quality_rules import let
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All non-overlapping matches of a pattern, leftmost first: ``start``, ``end``, ``value``.
+def matches(text: Column, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
+    """All non-overlapping matches of a pattern, leftmost first: ``start``, ``end``, ``value``; only values to ``keep``, if given.
 
     The text between the matches gives their positions. Patterns must not match the empty text.
     """
@@ -23,7 +25,8 @@ def matches(text: Column, pattern: str) -> Column:
             start = acc["at"] + pair["gap"]
             end = start + F.length(pair["value"])
             one = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(acc["out"], F.array(one)).alias("out"))
+            out = F.concat(acc["out"], F.array(one))
+            return F.struct(end.alias("at"), (out if keep is None else F.when(keep(pair["value"]), out).otherwise(acc["out"])).alias("out"))
 
         pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
         return F.aggregate(pairs, zero, step, lambda acc: acc["out"])
