@@ -164,3 +164,37 @@ def test_models_order_held_out_ratings_better_than_popularity(spark):
 def test_auc_counts_pairs_of_one_user(spark):
     rows = [(1, True, 3.0), (1, False, 1.0), (1, False, 3.0), (2, True, 0.0), (2, False, 5.0), (3, True, 9.0), (4, False, 9.0)]
     assert P._auc_by_user(spark.createDataFrame(rows, "user_id long, liked boolean, score double")).first().auc == 1.5 / 3
+
+
+def test_one_step_follows_the_gradient_of_every_like(spark):
+    import numpy as np
+    likes = [(u, m, 1.0) for u in range(30) for m in range(9) if (u * 5 + m * m) % 4 < 2 or u == 0]
+    liked = spark.createDataFrame(likes, "user_id long, movie_id long, x double")
+    drawn = {(r.user_id, r.i): r.j for r in MF._sample_negatives(liked, MF.index_items(liked), 0, 0).collect()}
+    start = [{r[0]: np.array(r.features) for r in MF._init_factors(liked, key, 4, seed).collect()} for seed, key in enumerate(("user_id", "movie_id"))]
+    for loss in ("bpr", "lmf"):
+        grads = [{k: -0.01 * v for k, v in side.items()} for side in start]
+        for u, i, _ in likes:
+            p, q, j = start[0][u], start[1][i], drawn.get((u, i))
+            if loss == "bpr" and j is not None:
+                g = 1 / (1 + np.exp(p @ (q - start[1][j])))
+                grads[0][u], grads[1][i], grads[1][j] = grads[0][u] + g * (q - start[1][j]), grads[1][i] + g * p, grads[1][j] - g * p
+            for m, x in ((i, 1), (j, 0)) if loss == "lmf" else ():
+                if m is not None:
+                    g = x - (1 + x) / (1 + np.exp(-p @ start[1][m]))
+                    grads[0][u], grads[1][m] = grads[0][u] + g * start[1][m], grads[1][m] + g * p
+        for side, grad, fitted in zip(start, grads, MF.fit_pairwise(liked, 4, loss, epochs=1)):
+            for r in fitted.collect():
+                assert np.allclose(r.features, side[r[0]] + 0.05 * grad[r[0]] / np.sqrt(grad[r[0]] ** 2 + 1e-8))
+
+
+def test_a_block_returns_one_row_per_vector():
+    """However many likes it holds, so what is sent grows with the vectors and not with the likes."""
+    import pyarrow as pa
+    vectors = pa.table({"is_user": [True] * 3 + [False] * 50, "id": [*range(3), *range(50)], "features": [[0.1, 0.2]] * 53, "bias": [0.0] * 53})
+    lists = lambda rows, kind: pa.array(rows, pa.list_(kind))
+    likes = pa.table({"user_id": [0, 1, 2], "at": lists([list(range(40))] * 3, pa.int32()), "draws": lists([[k % 10 for k in range(40)]] * 3, pa.int32()),
+                      "x": lists([[1.0] * 40] * 3, pa.float64())})
+    for loss in ("bpr", "lmf"):
+        found = MF._block_gradients(loss, 1.0, 2)(likes, vectors)
+        assert found["id"].to_pylist() == vectors["id"].to_pylist() and len(found["grad"]) == 53
