@@ -198,3 +198,29 @@ def test_a_block_returns_one_row_per_vector():
     for loss in ("bpr", "lmf"):
         found = MF._block_gradients(loss, 1.0, 2)(likes, vectors)
         assert found["id"].to_pylist() == vectors["id"].to_pylist() and len(found["grad"]) == 53
+
+
+def test_vectors_travel_as_bytes_and_draws_follow_spark(spark):
+    import numpy as np
+    import pyarrow as pa
+    rows = [(1, [0.5, -2.0]), (2, []), (3, [7.0])]
+    df = spark.createDataFrame(rows, "id long, features array<double>")
+    packed = MF._pack(df)
+    assert packed.schema["features"].dataType.typeName() == "binary"
+    back = [r for b in packed.toArrow().to_batches() for r in MF._unpacked(b).to_pylist()]
+    assert sorted((r["id"], r["features"]) for r in back) == rows
+    batch = next(MF._packed(pa.table({"at": pa.array([[1], [2, 3], [4]], pa.list_(pa.int32()))}))).slice(1)
+    assert MF._unpacked(batch)["at"].to_pylist() == [[2, 3], [4]]
+    ids = spark.range(-50, 50).selectExpr("id", "xxhash64(3, id) AS a", "xxhash64(3, id, id * 99991) AS b").toArrow()
+    column = lambda name: np.array(ids[name].to_pylist())
+    assert (MF._hash_on(column("a"), column("id") * 99991) == column("b")).all()
+
+
+def test_rows_are_added_at_repeated_positions():
+    import numpy as np
+    rng = np.random.default_rng(1)
+    at = np.r_[rng.integers(0, 40, 300), np.full(90, 7)]
+    rows, sums, want = rng.normal(size=(390, 3)), np.ones((50, 3)), np.ones((50, 3))
+    MF._add_rows(sums, at, rows)
+    np.add.at(want, at, rows)
+    assert np.allclose(sums, want)
