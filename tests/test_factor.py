@@ -224,3 +224,12 @@ def test_rows_are_added_at_repeated_positions():
     MF._add_rows(sums, at, rows)
     np.add.at(want, at, rows)
     assert np.allclose(sums, want)
+
+
+def test_pairs_of_blocks_are_scored_by_many_tasks(spark):
+    """Their rows are few, so Spark would merge them into one task, however long scoring takes."""
+    users = spark.range(64).selectExpr("id AS user_id", "array(1.0D) AS features", "0.0D AS bias", "id % 16 AS ub", "0L AS ib")
+    items = spark.range(9).selectExpr("id AS movie_id", "array(1.0D * id) AS features", "0.0D AS bias", "0L AS ib")
+    found = MF._score_pairs(users, items, None, 2, None)
+    assert found.count() == 128
+    assert found.select(F.spark_partition_id().alias("task")).distinct().count() > 4
