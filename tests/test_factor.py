@@ -233,3 +233,37 @@ def test_pairs_of_blocks_are_scored_by_many_tasks(spark):
     found = MF._score_pairs(users, items, None, 2, None)
     assert found.count() == 128
     assert found.select(F.spark_partition_id().alias("task")).distinct().count() > 4
+
+
+def test_vectors_fitted_on_likes_equal_those_of_spark(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALS
+    import numpy as np
+    likes = [(u, m, ((u * m) % 7 - 1) / 2) for u in range(40) for m in range(25) if (u * 5 + m * m) % 9 < 2 or u == 0 or m == 3]
+    weights = spark.createDataFrame(likes, "user_id int, movie_id int, weight float")
+    als = ALS(rank=8, maxIter=4, regParam=0.05, seed=5, implicitPrefs=True, alpha=2.0, userCol="user_id", itemCol="movie_id", ratingCol="weight")
+    want = als.fit(weights)
+    monkeypatch.setattr(MF, "FEW_FACTORS", 0)
+    found = MF.fit_als(weights, 8, iterations=4, reg=0.05, implicit=True, alpha=2.0, rating="weight")
+    for a, b in ((want.userFactors, found.userFactors), (want.itemFactors, found.itemFactors)):
+        a, b = ({r.id: r.features for r in side.collect()} for side in (a, b))
+        assert set(a) == set(b) and all(np.allclose(a[k], b[k], atol=1e-4) for k in a)
+    scores = [{(r.user_id, r.movie_id): r.predicted for r in MF.predict_pairs(model, weights).collect()} for model in (want, found)]
+    assert set(scores[0]) == set(scores[1]) and all(abs(scores[0][k] - scores[1][k]) < 1e-3 for k in scores[0])
+
+
+def test_few_likes_need_a_small_system(monkeypatch):
+    """However many factors there are, so that their number hardly matters to the time of a fit."""
+    import numpy as np
+    import pyarrow as pa
+    rng = np.random.default_rng(2)
+    y = rng.normal(size=(90, 64))
+    vectors = pa.table({"id": range(90), "features": y.tolist()})
+    liked = [[5, 80], [7], list(range(80))]
+    rows = pa.table({"id": [1, 2, 3], "liked": liked, "x": [[1.0] * len(l) for l in liked]})
+    solved, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: solved.append(a.shape[-1]) or solve(a, b))
+    monkeypatch.setattr(MF, "_SOLVED", 1)
+    found = MF._solve_likes(y.T @ y, 0.1, 1.0)(rows, vectors)["features"].to_pylist()
+    assert solved == [64, 2, 1]
+    for l, x in zip(liked, found):
+        assert np.allclose(x, solve(y.T @ y + 0.1 * len(l) * np.eye(64) + y[l].T @ y[l], 2 * y[l].sum(axis=0)))
